@@ -60,6 +60,15 @@ def parse_lines(latest: DataFrame) -> DataFrame:
     )
 
 
+def _with_reason(parsed: DataFrame) -> DataFrame:
+    reason = (
+        F.when(F.col("sale_time").isNotNull(), F.lit(None).cast("string"))
+        .when(F.col("sales_date").isNull() | (F.trim("sales_date") == ""), F.lit("sales_date missing"))
+        .otherwise(F.lit("sales_date not a valid date"))
+    )
+    return parsed.withColumn("reason", reason).withColumn("dated", F.col("sale_time").isNotNull())
+
+
 def clean_lines(raw: DataFrame) -> DataFrame:
     """Typed, deduplicated lines with a valid sale time."""
     return parse_lines(latest_versions(raw)).filter(F.col("sale_time").isNotNull()).select(*CLEAN_COLUMNS)
@@ -67,12 +76,24 @@ def clean_lines(raw: DataFrame) -> DataFrame:
 
 def quarantined_lines(raw: DataFrame) -> DataFrame:
     """Latest versions whose sale time is missing or does not parse."""
-    parsed = parse_lines(latest_versions(raw)).filter(F.col("sale_time").isNull())
-    reason = (
-        F.when(F.col("sales_date").isNull() | (F.trim("sales_date") == ""), F.lit("sales_date missing"))
-        .otherwise(F.lit("sales_date not a valid date"))
+    return _with_reason(parse_lines(latest_versions(raw))).filter(~F.col("dated")).select(*QUARANTINE_COLUMNS)
+
+
+def ingest(spark: SparkSession, tables_dir: str) -> str | None:
+    """Write the latest version of every line once per input, split by
+    whether it could be dated; returns the table folder (``None`` without a
+    work folder).  One deduplicating shuffle feeds both the clean lines and
+    the quarantine; a rerun reuses a committed table."""
+    raw = tables.sales_records(spark, tables_dir)
+    base = worktables.work_dir(spark)
+    if base is None:
+        return None
+    latest = _with_reason(parse_lines(latest_versions(raw)))
+    return worktables.write_once(
+        latest.select(*CLEAN_COLUMNS, "sales_date", "monetary_value", "reason", "dated"),
+        f"{base}/ingested_lines/{worktables.input_fingerprint(raw)}",
+        partition_by=["dated"],
     )
-    return parsed.withColumn("reason", reason).select(*QUARANTINE_COLUMNS)
 
 
 def load_clean_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -81,14 +102,18 @@ def load_clean_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     Materialised once per input in the shared work folder when the session
     names one; otherwise computed lazily from the raw exports.
     """
-    raw = tables.sales_records(spark, tables_dir)
-    base = worktables.work_dir(spark)
-    if base is None:
-        return clean_lines(raw)
-    folder = worktables.write_once(
-        clean_lines(raw), f"{base}/clean_lines/{worktables.input_fingerprint(raw)}"
-    )
-    return spark.read.parquet(folder)
+    folder = ingest(spark, tables_dir)
+    if folder is None:
+        return clean_lines(tables.sales_records(spark, tables_dir))
+    return spark.read.parquet(folder).filter(F.col("dated").cast("boolean")).select(*CLEAN_COLUMNS)
+
+
+def load_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Latest line versions without a valid sale time, with a reason."""
+    folder = ingest(spark, tables_dir)
+    if folder is None:
+        return quarantined_lines(tables.sales_records(spark, tables_dir))
+    return spark.read.parquet(folder).filter(~F.col("dated").cast("boolean")).select(*QUARANTINE_COLUMNS)
 
 
 # The same clean-lines rule in DuckDB SQL, as the common prefix of the SQL

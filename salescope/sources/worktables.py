@@ -57,7 +57,8 @@ def committed_attempt(spark: SparkSession, table_path: str) -> str | None:
     return None
 
 
-def write_once(df: DataFrame, table_path: str, fmt: str = "parquet", **options) -> str:
+def write_once(df: DataFrame, table_path: str, fmt: str = "parquet",
+               partition_by: list[str] | None = None, **options) -> str:
     """Write ``df`` unless the table is already committed; return its folder."""
     spark = df.sparkSession
     done = committed_attempt(spark, table_path)
@@ -65,6 +66,8 @@ def write_once(df: DataFrame, table_path: str, fmt: str = "parquet", **options)
         return done
     attempt = f"{table_path.rstrip('/')}/attempt={uuid.uuid4().hex}"
     writer = df.write.mode("errorifexists").format(fmt)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
     for key, value in options.items():
         writer = writer.option(key, value)
     writer.save(attempt)
