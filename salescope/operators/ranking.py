@@ -99,3 +99,21 @@ def dense_codes(values: DataFrame, key: str, code_col: str = "code",
         .withColumn(code_col, (F.col("_offset") + F.row_number().over(w) - 1).cast("bigint"))
         .drop("_bucket", "_offset")
     )
+
+
+def row_codes(df: DataFrame, key: str, tie_cols: list[str], code_col: str = "code",
+              buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    """Numbers the rows of ``df`` 0..n-1 in (key, *tie_cols) order."""
+    bucketed = df.withColumn("_bucket", range_bucket(df, key, False, buckets))
+    counts = bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = counts.select(
+        "_bucket",
+        F.coalesce(F.sum("_n").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)),
+                   F.lit(0)).alias("_offset"),
+    )
+    w = Window.partitionBy("_bucket").orderBy(key, *tie_cols)
+    return (
+        bucketed.join(F.broadcast(offsets), "_bucket")
+        .withColumn(code_col, (F.col("_offset") + F.row_number().over(w) - 1).cast("bigint"))
+        .drop("_bucket", "_offset")
+    )
