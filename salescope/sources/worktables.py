@@ -86,3 +86,17 @@ def input_fingerprint(*frames: DataFrame) -> str:
             digest.update(name.encode("utf-8"))
             digest.update(b"\0")
     return digest.hexdigest()[:16]
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Materialise a table a job reads several times.
+
+    Uses a reliable checkpoint in the cluster's checkpoint directory, so a
+    lost executor re-reads the written table instead of replaying the plan;
+    without a checkpoint directory the table is persisted instead.
+    """
+    if df.sparkSession.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    from pyspark import StorageLevel
+
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
