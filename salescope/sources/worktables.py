@@ -100,3 +100,22 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     from pyspark import StorageLevel
 
     return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def model_once(spark: SparkSession, folder: str, fit, load):
+    """Fit an MLlib model once per folder and load it afterwards.
+
+    ``fit()`` returns a model with ``save``; ``load(path)`` reads it back.
+    The attempt is committed by a marker table written after the model.
+    """
+    fs, hpath = _fs_path(spark, folder)
+    if fs.exists(hpath):
+        for status in sorted(fs.listStatus(hpath), key=lambda s: s.getPath().getName()):
+            attempt = str(status.getPath().toString())
+            if status.isDirectory() and path_exists(spark, attempt + "/marker/_SUCCESS"):
+                return load(attempt + "/model")
+    attempt = f"{folder.rstrip('/')}/attempt={uuid.uuid4().hex}"
+    model = fit()
+    model.save(attempt + "/model")
+    spark.createDataFrame([(1,)], "done int").write.parquet(attempt + "/marker")
+    return model
