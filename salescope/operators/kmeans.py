@@ -14,11 +14,14 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+import numpy as np
+
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SUMMARY_BUCKETS = 1024
+SUMMARY_BUCKETS = 16_384
+EXACT_ROUNDS = 10
 
 
 @dataclass(frozen=True)
@@ -43,8 +46,12 @@ class Centroids1D:
         return F.element_at(F.array(*[F.lit(float(c)) for c in self.values]), cluster + 1)
 
 
-def fit_kmeans_1d(df: DataFrame, col: str, k: int, max_iter: int = 100, tol: float = 0.0) -> Centroids1D:
-    """Fit k-means with ``k`` clusters (fewer when there are fewer distinct values)."""
+def fit_kmeans_1d(df: DataFrame, col: str, k: int, max_iter: int = 100, tol: float = 1e-6) -> Centroids1D:
+    """Fit k-means with ``k`` clusters (fewer when there are fewer distinct values).
+
+    Rounds stop when no centroid moves by more than ``tol`` times the range
+    of the values.
+    """
     hist = (df.filter(F.col(col).isNotNull())
             .groupBy(F.col(col).cast("double").alias("x"))
             .agg(F.count(F.lit(1)).alias("n"))
@@ -57,7 +64,8 @@ def fit_kmeans_1d(df: DataFrame, col: str, k: int, max_iter: int = 100, tol: flo
         probs = [(i + 0.5) / k for i in range(k)]
         seeds = sorted(set(hist.stat.approxQuantile("x", probs, 0.0)))
         centroids = _warm_start(hist, Centroids1D(tuple(seeds)), max_iter)
-        for _ in range(max_iter):
+        value_range = (max(seeds) - min(seeds)) or 1.0
+        for _ in range(min(max_iter, EXACT_ROUNDS)):
             rows = (hist.groupBy(centroids.cluster(F.col("x")).alias("c"))
                     .agg((F.sum(F.col("x") * F.col("n")) / F.sum("n")).alias("m"))
                     .collect())
@@ -65,7 +73,7 @@ def fit_kmeans_1d(df: DataFrame, col: str, k: int, max_iter: int = 100, tol: flo
             updated = tuple(sorted(means.get(i, c) for i, c in enumerate(centroids.values)))
             shift = max(abs(a - b) for a, b in zip(updated, centroids.values))
             centroids = Centroids1D(updated)
-            if shift <= tol:
+            if shift <= tol * value_range:
                 break
         return centroids
     finally:
@@ -74,26 +82,25 @@ def fit_kmeans_1d(df: DataFrame, col: str, k: int, max_iter: int = 100, tol: flo
 
 def _warm_start(hist: DataFrame, seeds: Centroids1D, max_iter: int) -> Centroids1D:
     """Lloyd rounds on a bounded summary (at most ``SUMMARY_BUCKETS + 1``
-    weighted points: the mean of each equal-width bin).  The exact rounds that
-    follow then start close to a fixed point and need few Spark jobs."""
+    weighted points: the mean of each equal-width bin), run on the driver.
+    The exact rounds that follow start close to a fixed point, so a few
+    Spark aggregates finish the fit."""
     bounds = hist.select(F.struct(F.min("x").alias("lo"), F.max("x").alias("hi"))).scalar()
     width = (bounds["hi"] - bounds["lo"]) / F.lit(float(SUMMARY_BUCKETS))
     bin_of = F.when(width > 0, F.floor((F.col("x") - bounds["lo"]) / width)).otherwise(F.lit(0))
     summary = (hist.groupBy(bin_of.alias("b"))
                .agg(F.sum("n").alias("n"), F.sum(F.col("x") * F.col("n")).alias("s"))
                .collect())
-    points = sorted((r["s"] / r["n"], r["n"]) for r in summary)
-    centroids = list(seeds.values)
-    for _ in range(max_iter):
-        mids = [(centroids[i] + centroids[i + 1]) / 2.0 for i in range(len(centroids) - 1)]
-        sums = [0.0] * len(centroids)
-        counts = [0] * len(centroids)
-        for x, n in points:
-            c = sum(1 for m in mids if x > m)
-            sums[c] += x * n
-            counts[c] += n
-        updated = sorted(sums[i] / counts[i] if counts[i] else centroids[i] for i in range(len(centroids)))
-        if updated == centroids:
+    x = np.array([r["s"] / r["n"] for r in summary])
+    n = np.array([r["n"] for r in summary], dtype=np.float64)
+    centroids = np.array(seeds.values, dtype=np.float64)
+    for _ in range(max_iter * 10):
+        mids = (centroids[:-1] + centroids[1:]) / 2.0
+        cluster = np.searchsorted(mids, x, side="left")
+        sums = np.bincount(cluster, weights=x * n, minlength=len(centroids))
+        counts = np.bincount(cluster, weights=n, minlength=len(centroids))
+        updated = np.sort(np.where(counts > 0, sums / np.maximum(counts, 1e-300), centroids))
+        if np.array_equal(updated, centroids):
             break
         centroids = updated
-    return Centroids1D(tuple(centroids))
+    return Centroids1D(tuple(float(c) for c in centroids))
