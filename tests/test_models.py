@@ -1,0 +1,111 @@
+"""Property tests of the learned operators on small inputs built here."""
+
+import numpy as np
+import pytest
+from pyspark.sql import functions as F
+
+from salescope.operators.autoencoder import Autoencoder, AutoencoderSpec, encode, fit_autoencoder
+from salescope.operators.bias_model import fit_bias_model
+from salescope.operators.kmeans import fit_kmeans_1d
+from salescope.plans.factors import ward_merges
+from salescope.plans.learned import name_clusters
+from salescope.plans.segments import davies_bouldin_1d
+
+
+def test_gradients_match_finite_differences():
+    spec = AutoencoderSpec(widths=[4, 3, 2], hidden_activation="tanh", code_activation="linear")
+    model = Autoencoder.initial(spec)
+    x = np.random.default_rng(0).normal(size=(5, 4))
+    _, grads = model.loss_and_grads(x)
+    eps = 1e-6
+    for i, p in enumerate(model.params):
+        idx = tuple(0 for _ in p.shape)
+        p[idx] += eps
+        up, _ = model.loss_and_grads(x)
+        p[idx] -= 2 * eps
+        down, _ = model.loss_and_grads(x)
+        p[idx] += eps
+        assert grads[i][idx] == pytest.approx((up - down) / (2 * eps), rel=1e-4, abs=1e-8)
+
+
+def test_autoencoder_training_lowers_loss_and_separates_planted_groups(spark):
+    # Four planted groups of points in 4-D, well apart (made up for the test).
+    rng = np.random.default_rng(1)
+    centres = np.array([[0, 0, 0, 0], [5, 5, 0, 0], [0, 5, 5, 0], [5, 0, 0, 5]], dtype=float)
+    rows = []
+    for g in range(4):
+        for i in range(100):
+            rows.append((f"c{g}-{i}", g, (centres[g] + rng.normal(scale=0.1, size=4)).tolist()))
+    df = spark.createDataFrame(rows, "client_id string, group int, x array<double>").repartition(4)
+    spec = AutoencoderSpec(widths=[4, 16, 2], hidden_activation="tanh", epochs=15, batch_size=16,
+                           learning_rate=1e-2)
+    model = fit_autoencoder(df, spec, {"kind": "dense", "col": "x"})
+    assert model.history[-1] < model.history[0]
+    codes = encode(df, model, {"kind": "dense", "col": "x"}, ["client_id"]).join(df, "client_id").toPandas()
+    means = np.stack(codes.groupby("group").latent.apply(lambda s: np.mean(np.stack(s), axis=0)))
+    spread = max(np.linalg.norm(np.stack(g.latent) - means[k], axis=1).mean()
+                 for k, g in codes.groupby("group"))
+    gaps = min(np.linalg.norm(means[a] - means[b]) for a in range(4) for b in range(a + 1, 4))
+    assert gaps > 2 * spread
+
+
+def test_kmeans_1d_recovers_planted_groups(spark):
+    values = [(float(v),) for v in [1, 1.1, 0.9, 10, 10.2, 9.8, 20, 20.1, 19.9]]
+    fit = fit_kmeans_1d(spark.createDataFrame(values, "x double"), "x", 3)
+    assert fit.values == pytest.approx((1.0, 10.0, 20.0))
+    # Fewer distinct values than k: k shrinks.
+    few = fit_kmeans_1d(spark.createDataFrame([(1.0,), (1.0,), (2.0,)], "x double"), "x", 8)
+    assert few.k == 2
+
+
+def test_bias_model_fits_an_additive_table(spark):
+    # An exactly additive table: value = 10 + client effect + product effect.
+    client_effect = {"a": 1.0, "b": -2.0, "c": 0.5}
+    product_effect = {1: 3.0, 2: -1.0, 3: 0.0, 4: 2.0}
+    rows = [(c, p, 10 + ce + pe) for c, ce in client_effect.items() for p, pe in product_effect.items() if (c, p) != ("c", 4)]
+    pairs = spark.createDataFrame(rows, "client_id string, product_id long, value double")
+    model = fit_bias_model(pairs, "client_id", "product_id", lam=1e-9, tol=1e-14)
+    scored = model.score(pairs).toPandas()
+    assert np.allclose(scored.prediction, scored.value, atol=1e-4)
+    unseen = model.score(spark.createDataFrame([("z", 9)], "client_id string, product_id long")).first()
+    assert unseen.prediction == pytest.approx(model.mean)
+
+
+def test_davies_bouldin_one_cluster_is_null(spark):
+    df = spark.createDataFrame([("a", "t", 0.1), ("b", "t", 0.2)], "client_id string, tier string, churn_score double")
+    assert davies_bouldin_1d(df, "churn_score", "tier").first().davies_bouldin is None
+
+
+def naive_ward(points):
+    clusters = {f"leaf-{i}": [p] for i, p in enumerate(points)}
+    heights = []
+    step = 0
+    while len(clusters) > 1:
+        names = sorted(clusters)
+        best = None
+        for a in range(len(names)):
+            for b in range(a + 1, len(names)):
+                A, B = np.array(clusters[names[a]]), np.array(clusters[names[b]])
+                na, nb = len(A), len(B)
+                h = np.sqrt(2 * na * nb / (na + nb)) * np.linalg.norm(A.mean(0) - B.mean(0))
+                if best is None or h < best[0]:
+                    best = (h, names[a], names[b])
+        h, l, r = best
+        clusters[f"merge-{step}"] = clusters.pop(l) + clusters.pop(r)
+        heights.append(h)
+        step += 1
+    return heights
+
+
+def test_ward_merges_match_naive_ward():
+    rng = np.random.default_rng(3)
+    points = rng.normal(size=(9, 3))
+    merges = ward_merges(np.ones(9), points)
+    assert [m[2] for m in merges] == pytest.approx(naive_ward(list(points)))
+
+
+def test_cluster_names_follow_mean_monetary(spark):
+    df = spark.createDataFrame([(0, 10.0, 0.1), (0, 12.0, 0.2), (1, 50.0, 0.3), (2, 5.0, 0.0), (3, 50.0, 0.1)],
+                               "cluster int, monetary double, churn_index double")
+    named = {r.cluster: r.segment for r in name_clusters(df, ["w", "x", "y", "z"], by_churn=True).collect()}
+    assert named == {3: "w", 1: "x", 0: "y", 2: "z"}
