@@ -14,9 +14,21 @@ def plus_one_day(ts: Column) -> Column:
     return ts + F.make_dt_interval(F.lit(1))
 
 
+def epoch_micros(ts: Column) -> Column:
+    """Microseconds since 1970-01-01 00:00:00 of a zone-less timestamp.
+
+    Built from the calendar date and the time of day, so no session time
+    zone (and no daylight-saving shift) enters the arithmetic.
+    """
+    days = F.datediff(F.to_date(ts), F.lit("1970-01-01").cast("date")).cast("bigint")
+    seconds = F.date_part(F.lit("SECOND"), ts)
+    return (days * F.lit(MICROS_PER_DAY) + F.hour(ts).cast("bigint") * F.lit(3_600_000_000)
+            + F.minute(ts).cast("bigint") * F.lit(60_000_000) + (seconds * 1_000_000).cast("bigint"))
+
+
 def whole_days(start: Column, end: Column) -> Column:
     """Whole days from ``start`` to ``end``, rounded down (23:00 to 01:00 is 0)."""
-    micros = F.timestamp_diff("MICROSECOND", start, end)
+    micros = epoch_micros(end) - epoch_micros(start)
     return F.floor(micros / F.lit(float(MICROS_PER_DAY))).cast("bigint")
 
 
@@ -29,5 +41,4 @@ def as_of_literal(as_of: str | dt.datetime) -> Column:
 
 def epoch_seconds(ts: Column) -> Column:
     """Seconds since 1970-01-01 00:00:00 of a zone-less timestamp, as a double."""
-    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    return F.timestamp_diff("MICROSECOND", epoch, ts) / F.lit(1_000_000.0)
+    return epoch_micros(ts) / F.lit(1_000_000.0)

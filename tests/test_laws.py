@@ -210,3 +210,18 @@ def test_export_stream_restart_matches_batch(spark):
             .agg(F.coalesce(F.sum("revenue"), F.lit(0)).cast("decimal(28,2)").alias("revenue"),
                  F.count(F.lit(1)).alias("lines")).collect())
     assert daily == {(r.product_id, r.sale_day): (r.revenue, r.lines) for r in want}
+
+
+def test_day_counts_ignore_the_session_time_zone(spark):
+    from salescope.functions.dates import whole_days
+
+    df = spark.createDataFrame([("2024-03-09 23:30:00", "2024-03-11 00:00:00"), ("2024-01-01 23:00:00", "2024-01-02 01:00:00")],
+                               "a string, b string")
+    expr = whole_days(F.col("a").cast("timestamp_ntz"), F.col("b").cast("timestamp_ntz")).alias("d")
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        in_dst_zone = [r.d for r in df.select(expr).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert in_dst_zone == [1, 0]
