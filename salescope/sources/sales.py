@@ -96,6 +96,13 @@ def ingest(spark: SparkSession, tables_dir: str) -> str | None:
     )
 
 
+def clean_lines_from_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Clean lines of CSV exports with the shop system's header."""
+    from salescope.sources.csv_exports import read_sales_csv
+
+    return clean_lines(read_sales_csv(spark, path))
+
+
 def load_clean_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean lines of the ``sales_records`` table in ``tables_dir``.
 

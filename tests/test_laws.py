@@ -225,3 +225,23 @@ def test_day_counts_ignore_the_session_time_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
     assert in_dst_zone == [1, 0]
+
+
+def test_csv_export_reads_into_clean_lines(spark):
+    from salescope.sources.sales import clean_lines_from_csv
+
+    # A made-up export in the shop system's format, with a quoted name and a day-first date.
+    text = (
+        "Client_ID,Product_ID,Product_Name,Sales_Date,Monetary_Value,Brand_Name,Qtd\n"
+        'c1,1,"Bolt, ""heavy""",2024-01-01 10:00:00,40.00,north,4\n'
+        "c2,2,nut,03/02/2024,20.00,,2\n"
+        "c3,3,gear,not-a-date,99.00,south,9\n"
+    )
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    with open(os.path.join(folder, "export.csv"), "w", encoding="utf-8") as handle:
+        handle.write(text)
+    lines = {r.client_id: r for r in clean_lines_from_csv(spark, folder).collect()}
+    assert set(lines) == {"c1", "c2"}
+    assert lines["c1"].product_name == 'Bolt, "heavy"'
+    assert lines["c2"].sale_time == dt.datetime(2024, 2, 3)
+    assert lines["c1"].revenue == Decimal("40.00") and lines["c1"].quantity == 4.0
