@@ -225,7 +225,7 @@ def davies_bouldin_1d(df: DataFrame, value: str, label: str) -> DataFrame:
     the worst ``(s_i + s_j) / |c_i - c_j|``, s being the mean distance to the
     cluster's centroid.  Null with a single cluster."""
     centroids = df.groupBy(label).agg(F.avg(F.col(value).cast("double")).alias("c"))
-    scatter = (df.join(F.broadcast(centroids), label)
+    scatter = (df.join(F.broadcast(centroids), label)  # one row per cluster
                .groupBy(label).agg(F.first("c").alias("c"),
                                    F.avg(F.abs(F.col(value).cast("double") - F.col("c"))).alias("s")))
     rows = scatter.collect()  # one row per cluster
