@@ -75,12 +75,16 @@ def write_once(df: DataFrame, table_path: str, fmt: str = "parquet",
 
 
 def input_fingerprint(*frames: DataFrame) -> str:
-    """A short digest of the files behind DataFrames read from storage.
+    """A short digest of the files behind DataFrames read from storage, and
+    of the package version.
 
     New exports arrive as new files, so a new file list means new input and
-    a new set of work tables.
+    a new set of work tables; a new version of the code does not reuse
+    tables written by an older one.
     """
-    digest = hashlib.sha1()
+    from salescope import __version__
+
+    digest = hashlib.sha1(__version__.encode("utf-8"))
     for frame in frames:
         for name in sorted(frame.inputFiles()):
             digest.update(name.encode("utf-8"))

@@ -40,7 +40,9 @@ def _stream_root(spark: SparkSession, source: str) -> str:
     base = worktables.work_dir(spark)
     if base is None:
         raise RuntimeError("streaming jobs need a work folder (salescope.work.dir or spark.checkpoint.dir)")
-    key = hashlib.sha1(source.encode("utf-8")).hexdigest()[:16]
+    from salescope import __version__
+
+    key = hashlib.sha1(f"{__version__}|{source}".encode("utf-8")).hexdigest()[:16]
     return f"{base}/export_stream/{key}"
 
 
