@@ -15,6 +15,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 DEFAULT_BUCKETS = 64
+# Rows ranked by one task at most; larger inputs get more range buckets.
+ROWS_PER_BUCKET = 200_000
+
+
+def bucket_count(df: DataFrame, most: int = DEFAULT_BUCKETS) -> int:
+    """Range buckets for ``df``: one per ``ROWS_PER_BUCKET`` rows, at most ``most``."""
+    rows = df.count()
+    return max(1, min(most, -(-rows // ROWS_PER_BUCKET)))
 
 
 def top_k_per_group(df: DataFrame, group_cols: list[str], order_cols: list[Column], k: int,
@@ -39,11 +47,14 @@ def order_key_as_double(c: Column, data_type: T.DataType) -> Column:
 
 
 def range_bucket(df: DataFrame, key: str, descending: bool = False,
-                 buckets: int = DEFAULT_BUCKETS) -> Column:
+                 buckets: int | None = None) -> Column:
     """Bucket number (0-based) of ``key`` in the requested order.
 
     Equal keys share a bucket; bucket b precedes bucket b+1 in the order.
+    Without ``buckets``, the count of ``df`` decides (see ``bucket_count``).
     """
+    if buckets is None:
+        buckets = bucket_count(df)
     data_type = df.schema[key].dataType
     probe = order_key_as_double(F.col(key), data_type)
     probs = [i / buckets for i in range(1, buckets)]
@@ -58,7 +69,7 @@ def range_bucket(df: DataFrame, key: str, descending: bool = False,
 
 def running_total(df: DataFrame, value_col: str, order_cols: list[Column], first_key: str,
                   descending: bool, out_col: str = "running_total",
-                  buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                  buckets: int | None = None) -> DataFrame:
     """Running sum of ``value_col`` along a global order, row included.
 
     ``first_key`` is the leading order column (direction ``descending``);
@@ -83,7 +94,7 @@ def running_total(df: DataFrame, value_col: str, order_cols: list[Column], first
 
 
 def dense_codes(values: DataFrame, key: str, code_col: str = "code",
-                buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+                buckets: int | None = None) -> DataFrame:
     """Codes 0..n-1 for the distinct non-null values of ``key`` in sorted order."""
     distinct = values.select(key).filter(F.col(key).isNotNull()).distinct()
     bucketed = distinct.withColumn("_bucket", range_bucket(distinct, key, False, buckets))
@@ -102,7 +113,7 @@ def dense_codes(values: DataFrame, key: str, code_col: str = "code",
 
 
 def row_codes(df: DataFrame, key: str, tie_cols: list[str], code_col: str = "code",
-              buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+              buckets: int | None = None) -> DataFrame:
     """Numbers the rows of ``df`` 0..n-1 in (key, *tie_cols) order."""
     bucketed = df.withColumn("_bucket", range_bucket(df, key, False, buckets))
     counts = bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
