@@ -1,0 +1,77 @@
+"""Scoring a fitted MLlib tree ensemble in NumPy inside tasks.
+
+A gradient-boosted ensemble's description (``toDebugString``) lists each
+tree's splits (``feature <= threshold`` goes left) and leaf values with
+round-trip-exact numbers.  It is read once on the driver into flat arrays
+(a few hundred nodes) and evaluated on whole blocks of feature rows, so a
+task can score every product for a batch of clients and keep only each
+client's best ones, without materialising client × product rows in Spark.
+"""
+
+from __future__ import annotations
+
+import re
+import numpy as np
+
+_TREE = re.compile(r"^\s*Tree \d+ \(weight ([^)]+)\):\s*$")
+_IF = re.compile(r"^\s*If \(feature (\d+) <= ([^)]+)\)\s*$")
+_ELSE = re.compile(r"^\s*Else \(feature (\d+) > ([^)]+)\)\s*$")
+_LEAF = re.compile(r"^\s*Predict: (\S+)\s*$")
+
+
+# A tree is a tuple of arrays (feature, threshold, left, right, value) indexed
+# by node, feature -1 at leaves; plain arrays travel to tasks as they are.
+
+
+def _parse_node(lines: list[str], at: int, nodes: list) -> tuple[int, int]:
+    """Parses the node starting at ``lines[at]``; returns (node id, next line)."""
+    node_id = len(nodes)
+    leaf = _LEAF.match(lines[at])
+    if leaf:
+        nodes.append([-1, 0.0, -1, -1, float(leaf.group(1))])
+        return node_id, at + 1
+    split = _IF.match(lines[at])
+    if not split:
+        raise ValueError(f"unexpected tree line: {lines[at]!r}")
+    nodes.append([int(split.group(1)), float(split.group(2)), -1, -1, 0.0])
+    left, at = _parse_node(lines, at + 1, nodes)
+    if not _ELSE.match(lines[at]):
+        raise ValueError(f"expected an Else line: {lines[at]!r}")
+    right, at = _parse_node(lines, at + 1, nodes)
+    nodes[node_id][2], nodes[node_id][3] = left, right
+    return node_id, at
+
+
+def parse_ensemble(description: str) -> list[tuple]:
+    """(weight, tree) for every tree of a printed regression ensemble."""
+    lines = [ln for ln in description.splitlines() if ln.strip()]
+    trees = []
+    at = 0
+    while at < len(lines):
+        header = _TREE.match(lines[at])
+        if not header:
+            at += 1
+            continue
+        nodes: list = []
+        _, at = _parse_node(lines, at + 1, nodes)
+        arr = np.array(nodes, dtype=object)
+        trees.append((float(header.group(1)), arr[:, 0].astype(np.int64), arr[:, 1].astype(np.float64),
+                      arr[:, 2].astype(np.int64), arr[:, 3].astype(np.int64), arr[:, 4].astype(np.float64)))
+    return trees
+
+
+def predict(trees: list[tuple], x: np.ndarray) -> np.ndarray:
+    """Weighted sum of the trees' leaf values for every row of ``x``."""
+    total = np.zeros(len(x))
+    rows = np.arange(len(x))
+    for weight, feature_of, threshold, left, right, value in trees:
+        node = np.zeros(len(x), dtype=np.int64)
+        while True:
+            feature = feature_of[node]
+            inner = feature >= 0
+            if not inner.any():
+                break
+            goes_left = x[rows, np.where(inner, feature, 0)] <= threshold[node]
+            node = np.where(inner, np.where(goes_left, left[node], right[node]), node)
+        total += weight * value[node]
+    return total
