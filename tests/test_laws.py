@@ -245,3 +245,17 @@ def test_csv_export_reads_into_clean_lines(spark):
     assert lines["c1"].product_name == 'Bolt, "heavy"'
     assert lines["c2"].sale_time == dt.datetime(2024, 2, 3)
     assert lines["c1"].revenue == Decimal("40.00") and lines["c1"].quantity == 4.0
+
+
+def test_reapplying_an_export_batch_changes_nothing(spark):
+    d = tables_dir("sf0.001")
+    raw = tables.sales_records(spark, d)
+    folder = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "exports")
+    raw.coalesce(1).write.parquet(folder)
+    stream = ExportStream(spark, folder)
+    stream.run()
+    before = sorted(stream.client_activity().collect())
+    daily_before = sorted(stream.daily_revenue().collect())
+    stream.apply_batch(raw, 0)
+    assert sorted(stream.client_activity().collect()) == before
+    assert sorted(stream.daily_revenue().collect()) == daily_before
