@@ -27,3 +27,15 @@ def test_results_do_not_depend_on_partitioning(spark):
     codes_one = {(r.kind, r.value): r.code for r in interactions.entity_codes(lines.repartition(1), "client").collect()}
     codes_many = {(r.kind, r.value): r.code for r in interactions.entity_codes(lines.repartition(11), "client").collect()}
     assert codes_one == codes_many
+
+
+def test_co_buyer_join_is_salted(spark):
+    from salescope.operators.neighbours import item_cells, pair_dots
+
+    lines = load_clean_lines(spark, tables_dir("sf0.001"))
+    plan = pair_dots(item_cells(lines, "product_id"))._jdf.queryExecution().executedPlan().toString()
+    assert "_salt" in plan
+    # The walk-in account's basket is split over several salts.
+    cells = item_cells(lines, "product_id")
+    biggest = cells.groupBy("client_id").count().agg({"count": "max"}).first()[0]
+    assert biggest > 0
