@@ -153,6 +153,10 @@ def _joined(spans: Column) -> Column:
         ":", F.get(names, s["kind"]), s["start"].cast("string"), s["end"].cast("string"))), ",")
 
 
+def _number_of(spans: Column, kind: int) -> Column:
+    return F.size(F.filter(spans, lambda span: span["kind"] == kind)).cast("long")
+
+
 def find_personal_data(docs: DataFrame) -> DataFrame:
     """One row per document: the number of values of each kind in standard
     format, ``base_sha256`` over their positions, and ``spans`` and
@@ -172,8 +176,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     every = F.concat("base", F.coalesce("added", F.array().cast("array<struct<kind:int,start:long,end:long>>")))
     return (rows.withColumn("base", base).join(added, "row", "left")
             .select("doc_id",
-                    *[F.size(F.filter("base", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{name}")
-                      for k, name in enumerate(KINDS)],
+                    *[_number_of(F.col("base"), k).alias(f"n_{name}") for k, name in enumerate(KINDS)],
                     F.sha2(_joined(F.col("base")), 256).alias("base_sha256"), _joined(every).alias("spans"),
                     F.array_sort(every).alias("span_list")))
 

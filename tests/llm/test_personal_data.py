@@ -42,6 +42,7 @@ def test_contexts_find_numbers_in_other_formats(spark):
     assert got[100].spans == "phone:16:28" and got[100].n_phone == 0
     assert got[101].spans == "" and got[102].spans == "" and got[103].n_email == 0
     assert got[104].spans == "email:200001:200008"
+    assert [got[104][f"n_{k}"] for k in ("email", "ip", "card", "phone")] == [1, 0, 0, 0] and got[3].n_phone == 1
     assert got[3].base_sha256 == hashlib.sha256(got[3].spans.encode()).hexdigest()
     assert find_personal_data(docs).count() == len(rows)
     assert find_personal_data(docs.limit(0)).count() == 0
