@@ -154,6 +154,34 @@ def viterbi(scores: np.ndarray, doc: np.ndarray, penalty: float) -> np.ndarray:
     return label
 
 
+def _labeller(model: LanguageModel | None, penalty: float, with_spans: bool):
+    """A function from a slice of texts to their language, score and spans."""
+    names = np.array((model.languages if model else []) + [NO_LANGUAGE], object)
+
+    def label(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, list[list[dict]]]:
+        n, width = len(texts), names.size - 1
+        weight = np.zeros((n, names.size), np.int64)
+        spans: list[list[dict]] = [[] for _ in range(n)]
+        found = letters_of(texts) if width else None
+        if found and found.word.size:
+            scores = np.add.reduceat(model.scores[found.trigram], found.word, axis=0)
+            scores += model.allowed[found.script[found.word]]
+            lang = viterbi(scores, found.doc, penalty)
+            np.add.at(weight, (found.doc, lang), np.diff(np.append(found.word, found.at.size)))
+            if with_spans:
+                new = np.flatnonzero((np.diff(found.doc, prepend=-1) != 0) | (np.diff(lang, prepend=-1) != 0))
+                ends = found.at[np.append(found.word, found.at.size)[np.append(new[1:], lang.size)] - 1] + 1
+                for w, end in zip(new.tolist(), ends.tolist()):
+                    begin = found.begins[found.doc[w]]
+                    spans[found.doc[w]].append({"lang": names[lang[w]], "start": int(found.at[found.word[w]] - begin),
+                                                "end": int(end - begin)})
+        letters = weight.sum(1)
+        best = np.where(letters > 0, weight.argmax(1), width)
+        return names[best], np.where(letters > 0, weight.max(1) / np.maximum(letters, 1), 0.0), spans
+
+    return label, max(1 << 16, SLICE_BYTES * 4 // max(4, names.size))
+
+
 def label_languages(docs: DataFrame, model: LanguageModel | None, penalty: float = SWITCH_PENALTY,
                     with_spans: bool = True) -> DataFrame:
     """``doc_id``, ``lang_pred``, ``score`` (the language's share of the
@@ -164,37 +192,31 @@ def label_languages(docs: DataFrame, model: LanguageModel | None, penalty: float
     with score 0, and so is every text when there is no model.  Ties go to the
     alphabetically first language.  Other columns are never read.
     """
-    names = np.array((model.languages if model else []) + [NO_LANGUAGE], object)
-    size = max(1 << 16, SLICE_BYTES * 4 // max(4, names.size))
+    label, size = _labeller(model, penalty, with_spans)
 
-    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", size):
-            n, width = batch.num_rows, names.size - 1
-            weight = np.zeros((n, names.size), np.int64)
-            spans: list[list[dict]] = [[] for _ in range(n)]
-            found = letters_of(batch["text"]) if width else None
-            if found and found.word.size:
-                scores = np.add.reduceat(model.scores[found.trigram], found.word, axis=0)
-                scores += model.allowed[found.script[found.word]]
-                lang = viterbi(scores, found.doc, penalty)
-                per_word = np.diff(np.append(found.word, found.at.size))
-                np.add.at(weight, (found.doc, lang), per_word)
-                if with_spans:
-                    new = np.flatnonzero(np.diff(found.doc, prepend=-1) | np.diff(lang, prepend=-1))
-                    ends = found.at[np.append(found.word, found.at.size)[np.append(new[1:], lang.size)] - 1] + 1
-                    for w, end in zip(new.tolist(), ends.tolist()):
-                        begin = found.begins[found.doc[w]]
-                        spans[found.doc[w]].append({"lang": names[lang[w]], "start": int(found.at[found.word[w]] - begin),
-                                                    "end": int(end - begin)})
-            letters = weight.sum(1)
-            best = np.where(letters > 0, weight.argmax(1), width)
-            score = np.where(letters > 0, weight.max(1) / np.maximum(letters, 1), 0.0)
-            out = [batch["doc_id"], pa.array(names[best], pa.string()), pa.array(score)]
-            yield pa.RecordBatch.from_arrays(
-                out + [pa.array(spans, SPAN_TYPE)] * with_spans, ["doc_id", "lang_pred", "score", "spans"][:3 + with_spans])
+            names, score, spans = label(batch["text"])
+            out = [batch["doc_id"], pa.array(names, pa.string()), pa.array(score)]
+            yield pa.RecordBatch.from_arrays(out + [pa.array(spans, SPAN_TYPE)] * with_spans,
+                                             ["doc_id", "lang_pred", "score", "spans"][:3 + with_spans])
 
     schema = "doc_id long, lang_pred string, score double" + ", spans array<struct<lang:string,start:long,end:long>>" * with_spans
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(label, schema)
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(read, schema)
+
+
+def keep_identified(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
+    """The rows of ``docs``, all columns unchanged, whose text is in some
+    language.  Without a model nothing can be told, and all rows stay."""
+    if model is None:
+        return docs
+    label, size = _labeller(model, SWITCH_PENALTY, False)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text", size):
+            yield batch.filter(pa.array(label(batch["text"])[0] != NO_LANGUAGE))
+
+    return docs.mapInArrow(read, docs.schema)
 
 
 SPAN_TYPE = pa.list_(pa.struct([("lang", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
@@ -205,11 +227,14 @@ def held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % 4 == 2
 
 
+def fit_outside_held_out(docs: DataFrame) -> LanguageModel | None:
+    return fit(docs.where(~F.coalesce(held_out(), F.lit(False))))
+
+
 def identify_languages(docs: DataFrame, with_spans: bool = False) -> DataFrame:
     """Learn from the labelled documents outside the held-out quarter, then
     label every document."""
-    model = fit(docs.where(~F.coalesce(held_out(), F.lit(False))))
-    return label_languages(docs, model, with_spans=with_spans)
+    return label_languages(docs, fit_outside_held_out(docs), with_spans=with_spans)
 
 
 def run_language_id(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -97,7 +97,8 @@ def _patterns(text: str, start: int, end: int) -> list[str]:
 
 
 def mentions(docs: DataFrame) -> DataFrame:
-    """Every row's ``doc_id`` with all standard and candidate mentions."""
+    """Every row's ``doc_id`` and ``text_hash`` with all standard and candidate
+    mentions."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         signs = np.zeros(256, bool)
@@ -112,10 +113,11 @@ def mentions(docs: DataFrame) -> DataFrame:
                 spans = [(True, *x) for x in known] + [(False, *x) for x in _candidates(text, known)]
                 found[i] = [{"kind": kind, "known": sure, "start": a, "end": b, "value": text[a:b].lower(),
                              "patterns": _patterns(text, a, b)} for sure, kind, a, b in spans]
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(found, pa.list_(MENTION))], ["doc_id", "found"])
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["text_hash"], pa.array(found, pa.list_(MENTION))],
+                                             ["doc_id", "text_hash", "found"])
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        read, f"doc_id long, found array<{MENTION_SQL}>")
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), F.xxhash64("text").alias("text_hash")) \
+        .mapInArrow(read, f"doc_id long, text_hash long, found array<{MENTION_SQL}>")
 
 
 def discovered_values(found: DataFrame) -> DataFrame:
@@ -160,7 +162,8 @@ def _number_of(spans: Column, kind: int) -> Column:
 def find_personal_data(docs: DataFrame) -> DataFrame:
     """One row per document: the number of values of each kind in standard
     format, ``base_sha256`` over their positions, and ``spans`` and
-    ``span_list`` with those and the discovered ones.
+    ``span_list`` with those and the discovered ones.  ``text_hash`` tells
+    texts apart that share a doc_id.
 
     Positions are code points, end exclusive.  Null and empty texts have no
     spans.  Repeated rows are reported row by row; other columns are ignored.
@@ -175,7 +178,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
         m["kind"].alias("kind"), m["start"].alias("start"), m["end"].alias("end")))
     every = F.concat("base", F.coalesce("added", F.array().cast("array<struct<kind:int,start:long,end:long>>")))
     return (rows.withColumn("base", base).join(added, "row", "left")
-            .select("doc_id",
+            .select("doc_id", "text_hash",
                     *[_number_of(F.col("base"), k).alias(f"n_{name}") for k, name in enumerate(KINDS)],
                     F.sha2(_joined(F.col("base")), 256).alias("base_sha256"), _joined(every).alias("spans"),
                     F.array_sort(every).alias("span_list")))
@@ -198,4 +201,4 @@ def redacted(text: Column, spans: Column) -> Column:
 
 def run_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Personal data in every document."""
-    return find_personal_data(documents(spark, tables_dir)).drop("span_list")
+    return find_personal_data(documents(spark, tables_dir)).drop("span_list", "text_hash")
