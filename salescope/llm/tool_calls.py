@@ -2,9 +2,11 @@
 
 Calls and results arrive as separate messages, possibly out of order.  They are
 joined by conversation and call identifier.  An argument can refer to another
-call's result as ``{{call id}}``; a call's level is one more than the highest
-level among the calls that it needs, so sorting by level puts every call after
-what it depends on.  All of it is DataFrame functions and joins.
+call's result as ``{{call id}}``.  Mostly such calls come later than what they
+need, and the order of turns will do.  In conversations where one does not, a
+call's level is one more than the highest level among the calls that it needs,
+so sorting by level puts every call after what it depends on.  All of it is
+DataFrame functions and joins.
 """
 
 from __future__ import annotations
@@ -98,8 +100,8 @@ def link_tool_calls(messages: DataFrame, tools: DataFrame) -> DataFrame:
 
     ``messages``: conv_id, turn, role, text, tool_calls (array of id, name and
     arguments as JSON text) and tool_call_id.  ``tools``: name and parameters
-    (JSON Schema text).  Returns ``level`` (see :func:`call_levels`; null for
-    calls in a circle), turns, ``problems``, ``valid`` and ``record``: the
+    (JSON Schema text).  Returns ``level`` (0 throughout a conversation whose
+    turns are in order; null for calls in a circle), turns, ``problems``, ``valid`` and ``record``: the
     linked call as canonical JSON with sorted keys and no blanks.
 
     Sorted by level and turn, the rows of a conversation are in topological
@@ -109,11 +111,14 @@ def link_tool_calls(messages: DataFrame, tools: DataFrame) -> DataFrame:
     identifier cannot be linked; each side is reported under null.
     """
     links = cut_lineage(_calls(messages).join(_results(messages).hint("shuffle_hash"), KEY, "full"))
-    needs = links.select(*KEY, F.explode(F.regexp_extract_all("call.arguments", F.lit(REFERENCE), 1)).alias("needed"))
+    needs = links.select(*KEY, "call", F.explode(F.regexp_extract_all("call.arguments", F.lit(REFERENCE), 1)).alias("needed"))
     # References to calls that do not exist hold up nobody.
-    real = needs.join(links.where("call is not null").select("conv_id", F.col("call_id").alias("needed")),
-                      ["conv_id", "needed"])
-    waiting = cut_lineage(real.select(*KEY, "needed"))
+    place = F.struct("call.turn", "call.place")
+    real = cut_lineage(needs.select(*KEY, "needed", place.alias("own")).join(
+        links.where("call is not null").select("conv_id", F.col("call_id").alias("needed"), place.alias("other")),
+        ["conv_id", "needed"]))
+    jumbled = real.where("other >= own").select("conv_id").distinct()
+    waiting = cut_lineage(real.join(jumbled, "conv_id", "left_semi").select(*KEY, "needed"))
     levels = call_levels(waiting)
     dependent = waiting.select(*KEY).distinct().join(levels, KEY, "left").withColumn("dependent", F.lit(True))
     schemas = tools.groupBy("name").agg(F.min("parameters").alias("parameters")).select(
