@@ -1,13 +1,12 @@
 """k-means on one numeric column, reproducible from the data alone.
 
-Lloyd's algorithm on a histogram of the distinct values: the column is first
-aggregated to (value, count), seeds are the (i + 0.5)/k quantiles of the
-distinct values, and every round assigns each value to its nearest centroid
-and recomputes centroids as weighted means with one Spark aggregate.  Only
-the k centroids travel to the driver.  In one dimension the clusters are
-contiguous intervals, so a value's cluster is the number of midpoints
-between sorted centroids that lie below it (a value on a midpoint joins the
-lower cluster).
+The column is first aggregated to (value, count).  The best clusters of a
+bounded summary of that histogram are found exactly, by dynamic programming,
+since clusters of numbers are intervals.  From there Lloyd's algorithm runs on
+all distinct values until the centroids rest, with one Spark aggregate per
+round.  Only the summary and the k centroids travel to the driver.  A value's
+cluster is the number of midpoints between sorted centroids that lie below it
+(a value on a midpoint joins the lower cluster).
 """
 
 from __future__ import annotations
@@ -21,7 +20,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SUMMARY_BUCKETS = 16_384
-EXACT_ROUNDS = 10
 
 
 @dataclass(frozen=True)
@@ -46,26 +44,19 @@ class Centroids1D:
         return F.element_at(F.array(*[F.lit(float(c)) for c in self.values]), cluster + 1)
 
 
-def fit_kmeans_1d(df: DataFrame, col: str, k: int, max_iter: int = 100, tol: float = 1e-6) -> Centroids1D:
+def fit_kmeans_1d(df: DataFrame, col: str, k: int, tol: float = 1e-9) -> Centroids1D:
     """Fit k-means with ``k`` clusters (fewer when there are fewer distinct values).
 
     Rounds stop when no centroid moves by more than ``tol`` times the range
-    of the values.
+    of the centroids.
     """
     hist = (df.filter(F.col(col).isNotNull())
             .groupBy(F.col(col).cast("double").alias("x"))
             .agg(F.count(F.lit(1)).alias("n"))
             .persist(StorageLevel.MEMORY_AND_DISK))
     try:
-        distinct = hist.count()
-        if distinct == 0:
-            return Centroids1D(())
-        k = min(k, distinct)
-        probs = [(i + 0.5) / k for i in range(k)]
-        seeds = sorted(set(hist.stat.approxQuantile("x", probs, 0.0)))
-        centroids = _warm_start(hist, Centroids1D(tuple(seeds)), max_iter)
-        value_range = (max(seeds) - min(seeds)) or 1.0
-        for _ in range(min(max_iter, EXACT_ROUNDS)):
+        centroids = _best_of_summary(hist, k)
+        while centroids.k:
             rows = (hist.groupBy(centroids.cluster(F.col("x")).alias("c"))
                     .agg((F.sum(F.col("x") * F.col("n")) / F.sum("n")).alias("m"))
                     .collect())
@@ -73,34 +64,58 @@ def fit_kmeans_1d(df: DataFrame, col: str, k: int, max_iter: int = 100, tol: flo
             updated = tuple(sorted(means.get(i, c) for i, c in enumerate(centroids.values)))
             shift = max(abs(a - b) for a, b in zip(updated, centroids.values))
             centroids = Centroids1D(updated)
-            if shift <= tol * value_range:
+            if shift <= tol * (updated[-1] - updated[0]):
                 break
         return centroids
     finally:
         hist.unpersist()
 
 
-def _warm_start(hist: DataFrame, seeds: Centroids1D, max_iter: int) -> Centroids1D:
-    """Lloyd rounds on a bounded summary (at most ``SUMMARY_BUCKETS + 1``
-    weighted points: the mean of each equal-width bin), run on the driver.
-    The exact rounds that follow start close to a fixed point, so a few
-    Spark aggregates finish the fit."""
+def _best_of_summary(hist: DataFrame, k: int) -> Centroids1D:
+    """The best centroids of at most ``SUMMARY_BUCKETS + 1`` weighted points:
+    the mean of each equal-width bin that holds values."""
     bounds = hist.select(F.struct(F.min("x").alias("lo"), F.max("x").alias("hi"))).scalar()
     width = (bounds["hi"] - bounds["lo"]) / F.lit(float(SUMMARY_BUCKETS))
     bin_of = F.when(width > 0, F.floor((F.col("x") - bounds["lo"]) / width)).otherwise(F.lit(0))
-    summary = (hist.groupBy(bin_of.alias("b"))
-               .agg(F.sum("n").alias("n"), F.sum(F.col("x") * F.col("n")).alias("s"))
-               .collect())
-    x = np.array([r["s"] / r["n"] for r in summary])
-    n = np.array([r["n"] for r in summary], dtype=np.float64)
-    centroids = np.array(seeds.values, dtype=np.float64)
-    for _ in range(max_iter * 10):
-        mids = (centroids[:-1] + centroids[1:]) / 2.0
-        cluster = np.searchsorted(mids, x, side="left")
-        sums = np.bincount(cluster, weights=x * n, minlength=len(centroids))
-        counts = np.bincount(cluster, weights=n, minlength=len(centroids))
-        updated = np.sort(np.where(counts > 0, sums / np.maximum(counts, 1e-300), centroids))
-        if np.array_equal(updated, centroids):
-            break
-        centroids = updated
-    return Centroids1D(tuple(float(c) for c in centroids))
+    summary = sorted((r["s"] / r["n"], r["n"]) for r in hist.groupBy(bin_of.alias("b")).agg(
+        F.sum("n").alias("n"), F.sum(F.col("x") * F.col("n")).alias("s")).collect())
+    return Centroids1D(best_intervals(np.array([x for x, _ in summary]), np.array([n for _, n in summary], float), k))
+
+
+def best_intervals(x: np.ndarray, n: np.ndarray, k: int) -> tuple[float, ...]:
+    """Means of the ``k`` intervals of sorted points ``x`` with weights ``n``
+    that have the least squared error.
+
+    The best start of a last interval never moves left as its end moves right,
+    so each row of the table is filled by halving.
+    """
+    if not x.size:
+        return ()
+    x = x - (shift := float(x.mean()))
+    weight, first, second = (np.append(0.0, np.cumsum(n * x ** p)) for p in range(3))
+
+    def error(start: np.ndarray, end: int) -> np.ndarray:
+        return second[end] - second[start] - (first[end] - first[start]) ** 2 / (weight[end] - weight[start])
+
+    best = np.array([0.0] + [float(error(np.array([0]), end)[0]) for end in range(1, x.size + 1)])
+    starts = []
+    for count in range(2, min(k, x.size) + 1):
+        now, start_of = np.full(x.size + 1, np.inf), np.zeros(x.size + 1, int)
+        todo = [(count, x.size, count - 1, x.size - 1)]
+        while todo:
+            low, high, least, most = todo.pop()
+            if low > high:
+                continue
+            end = (low + high) // 2
+            options = np.arange(least, min(most, end - 1) + 1)
+            total = best[options] + error(options, end)
+            at = int(total.argmin())
+            now[end], start_of[end] = total[at], options[at]
+            todo += [(low, end - 1, least, start_of[end]), (end + 1, high, start_of[end], most)]
+        best = now
+        starts.append(start_of)
+    cuts = [x.size]
+    for start_of in reversed(starts):
+        cuts.append(int(start_of[cuts[-1]]))
+    cuts = [0, *reversed(cuts)]
+    return tuple(float((first[b] - first[a]) / (weight[b] - weight[a])) + shift for a, b in zip(cuts, cuts[1:]))

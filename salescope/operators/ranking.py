@@ -14,15 +14,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-DEFAULT_BUCKETS = 64
-# Rows ranked by one task at most; larger inputs get more range buckets.
-ROWS_PER_BUCKET = 200_000
+# Rows ranked by one task; larger inputs get more range buckets.
+ROWS_PER_BUCKET = 500_000
 
 
-def bucket_count(df: DataFrame, most: int = DEFAULT_BUCKETS) -> int:
-    """Range buckets for ``df``: one per ``ROWS_PER_BUCKET`` rows, at most ``most``."""
-    rows = df.count()
-    return max(1, min(most, -(-rows // ROWS_PER_BUCKET)))
+def bucket_count(df: DataFrame) -> int:
+    """Range buckets for ``df``: one per ``ROWS_PER_BUCKET`` rows."""
+    return max(1, -(-df.count() // ROWS_PER_BUCKET))
 
 
 def top_k_per_group(df: DataFrame, group_cols: list[str], order_cols: list[Column], k: int,

@@ -44,6 +44,8 @@ def read_sales_csv(spark: SparkSession, path: str, exported_at: str | dt.datetim
             .option("header", "true").option("quote", '"').option("escape", '"')
             .option("multiLine", "true").option("encoding", "UTF-8").option("inferSchema", "false")
             .load(path))
+    # An empty field is a missing value, quoted or not.
+    text = text.select(*[F.when(F.col(f"`{c}`") != "", F.col(f"`{c}`")).alias(c) for c in text.columns])
     present = {HEADER_TO_COLUMN.get(c, c.lower()): c for c in text.columns}
     if isinstance(exported_at, dt.datetime):
         exported_at = exported_at.strftime("%Y-%m-%d %H:%M:%S")

@@ -96,6 +96,18 @@ def ingest(spark: SparkSession, tables_dir: str) -> str | None:
     )
 
 
+def ingest_csv(spark: SparkSession, exports: str, folder: str) -> DataFrame:
+    """Ingest CSV exports into ``folder``: clean lines under ``dated=true`` and
+    the quarantine of undated lines, with reasons, under ``dated=false``.
+    Returns the clean lines."""
+    from salescope.sources.csv_exports import read_sales_csv
+
+    latest = _with_reason(parse_lines(latest_versions(read_sales_csv(spark, exports))))
+    written = worktables.write_once(latest.select(*CLEAN_COLUMNS, "sales_date", "monetary_value", "reason", "dated"),
+                                    folder, partition_by=["dated"])
+    return spark.read.parquet(written).filter(F.col("dated").cast("boolean")).select(*CLEAN_COLUMNS)
+
+
 def clean_lines_from_csv(spark: SparkSession, path: str) -> DataFrame:
     """Clean lines of CSV exports with the shop system's header."""
     from salescope.sources.csv_exports import read_sales_csv

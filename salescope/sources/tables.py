@@ -68,12 +68,18 @@ LOOKUP_REQUESTS_SCHEMA = T.StructType([
     T.StructField("requested_at", T.TimestampNTZType()),
 ])
 
+ORDER_LINES_SCHEMA = T.StructType([
+    T.StructField("line_id", T.LongType()),
+    T.StructField("order_id", T.LongType()),
+])
+
 SCHEMAS = {
     "sales_records": SALES_RECORDS_SCHEMA,
     "product_catalog": PRODUCT_CATALOG_SCHEMA,
     "next_purchases": NEXT_PURCHASES_SCHEMA,
     "served_lists": SERVED_LISTS_SCHEMA,
     "lookup_requests": LOOKUP_REQUESTS_SCHEMA,
+    "order_lines": ORDER_LINES_SCHEMA,
 }
 
 
@@ -104,3 +110,7 @@ def served_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def lookup_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "lookup_requests")
+
+
+def order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "order_lines")

@@ -78,17 +78,19 @@ def input_fingerprint(*frames: DataFrame) -> str:
     """A short digest of the files behind DataFrames read from storage, and
     of the package version.
 
-    New exports arrive as new files, so a new file list means new input and
-    a new set of work tables; a new version of the code does not reuse
-    tables written by an older one.
+    Names, lengths and modification times count, so new files and files
+    replaced under the same name both mean new input and a new set of work
+    tables; a new version of the code does not reuse tables written by an
+    older one.
     """
     from salescope import __version__
 
     digest = hashlib.sha1(__version__.encode("utf-8"))
     for frame in frames:
         for name in sorted(frame.inputFiles()):
-            digest.update(name.encode("utf-8"))
-            digest.update(b"\0")
+            fs, path = _fs_path(frame.sparkSession, name)
+            status = fs.getFileStatus(path)
+            digest.update(f"{name}|{status.getLen()}|{status.getModificationTime()}\0".encode("utf-8"))
     return digest.hexdigest()[:16]
 
 

@@ -69,10 +69,11 @@ def current_versions(versions: DataFrame) -> DataFrame:
 class ExportStream:
     """The export stream over one source folder and its three tables."""
 
-    def __init__(self, spark: SparkSession, source: str):
+    def __init__(self, spark: SparkSession, source: str, version: str = ""):
+        """``version`` keeps the tables of different runs over one source apart."""
         self.spark = spark
         self.source = source
-        self.root = _stream_root(spark, source)
+        self.root = _stream_root(spark, source + version)
         self.versions_root = f"{self.root}/versions"
         self.deltas_root = f"{self.root}/daily_deltas"
         self.activity_root = f"{self.root}/activity"
@@ -137,8 +138,11 @@ class ExportStream:
         touched = (newer.select("client_id").unionByName(replaced.select("client_id"))
                    .filter(F.col("client_id").isNotNull()).distinct())
         upto = self.versions().filter(F.col("batch_id") <= batch_id)
-        current = (current_versions(upto.join(touched, "client_id", "left_semi"))
-                   .filter(F.col("sale_time").isNotNull()))
+        # A line can have moved to another client since, so its latest version
+        # is sought among all versions and not only among the client's own.
+        theirs = upto.join(touched, "client_id", "left_semi").select("line_id").distinct()
+        current = (current_versions(upto.join(theirs, "line_id", "left_semi"))
+                   .filter(F.col("sale_time").isNotNull()).join(touched, "client_id", "left_semi"))
         refreshed = (current.groupBy("client_id").agg(
             F.min("sale_time").alias("first_sale"), F.max("sale_time").alias("last_sale"),
             F.count(F.lit(1)).alias("frequency"),
@@ -215,9 +219,18 @@ def run_product_revenue_daily_stream(spark: SparkSession, tables_dir: str) -> Da
     return export_stream(spark, tables_dir).daily_revenue()
 
 
-def run_client_activity_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per-client activity merged batch by batch from the export stream."""
-    return export_stream(spark, tables_dir).client_activity()
+def run_client_activity_upsert(spark: SparkSession, tables_dir: str, days_per_batch: int = 600) -> DataFrame:
+    """Per-client activity, merged from batches of ``days_per_batch`` export
+    days that are applied in the order of their dates."""
+    raw = tables.sales_records(spark, tables_dir)
+    stream = ExportStream(spark, tables.table_path(tables_dir, "sales_records"),
+                          f"|{days_per_batch}|{worktables.input_fingerprint(raw)}")
+    day = F.unix_date(F.to_date("exported_at"))
+    first, last = raw.agg(F.min(day), F.max(day)).first()
+    for number in range(0 if first is None else (last - first) // days_per_batch + 1):
+        start = first + number * days_per_batch
+        stream.apply_batch(raw.filter((day >= start) & (day < start + days_per_batch)), number)
+    return stream.client_activity()
 
 
 # What the streamed tables equal once the whole export table has arrived:

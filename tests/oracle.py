@@ -6,7 +6,7 @@ from decimal import Decimal
 
 import duckdb
 
-TABLES = ["sales_records", "product_catalog", "next_purchases", "served_lists", "lookup_requests"]
+TABLES = ["sales_records", "product_catalog", "next_purchases", "served_lists", "lookup_requests", "order_lines"]
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
