@@ -13,6 +13,10 @@ but most text repeats nowhere.  So the work is narrowed down first:
    deep-shallow sorting: multikey quicksort on the first 32 bytes, then blind
    tries for groups that still have a common prefix.  Suffixes that share
    ``LENGTH`` bytes are repeats.
+
+A gram at the edge of a passage that very many documents share has as many
+different stretches.  Too many to sort in one task, their passages are counted
+by hash instead, which combines them before the shuffle.
 """
 
 from __future__ import annotations
@@ -35,6 +39,7 @@ MOST_STARTS = 2 * BLOCK - LENGTH + 1  # so it is cut where the two would leave a
 WORD = 8                           # bytes compared at once
 SHALLOW = 32                       # depth to which multikey quicksort goes
 SORT_STRETCHES = 20_000            # stretches sorted together, rounded up to whole grams
+CROWDED = 20_000                   # a gram with more different stretches is counted, not sorted
 ODD, MIX = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9)
 
 
@@ -44,6 +49,16 @@ def _joined(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return out * MIX
 
 
+def _block_hashes(data: np.ndarray, most: int) -> dict[int, np.ndarray]:
+    """Hashes of all blocks whose width is a power of two up to ``most``."""
+    level, width, hashes = data.astype(np.uint64) + np.uint64(1), 1, {}
+    while width < most and level.size > width:
+        level = _joined(level[:-width], level[width:])
+        width *= 2
+        hashes[width] = level
+    return hashes
+
+
 def stretches(data: np.ndarray, offsets: np.ndarray) -> dict[str, np.ndarray]:
     """Stretches of passage starts in all texts: ``gram`` and ``region``
     hashes, text index ``doc``, first start ``at``, number of starts ``n`` and
@@ -51,11 +66,7 @@ def stretches(data: np.ndarray, offsets: np.ndarray) -> dict[str, np.ndarray]:
     none = {name: np.zeros(0, np.int64) for name in ("gram", "region", "doc", "at", "n", "inner")}
     if data.size < LENGTH:
         return none
-    level, width, hashes = data.astype(np.uint64) + np.uint64(1), 1, {}
-    while width < BLOCK and level.size > width:
-        level = _joined(level[:-width], level[width:])
-        width *= 2
-        hashes[width] = level
+    hashes = _block_hashes(data, BLOCK)
     grams, span = hashes[GRAM], LENGTH - GRAM + 1
     least, covered = grams, 1
     while 2 * covered <= span:
@@ -194,6 +205,21 @@ def _sort_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield flush(pa.Table.from_batches(held))
 
 
+def _hash_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every passage of every stretch, by its start ``low`` and a hash."""
+    for batch in slices(batches, "piece"):
+        data, offsets = flat(batch["piece"])
+        half = _block_hashes(data, BLOCK // 2)[BLOCK // 2]
+        n = np.diff(offsets) - LENGTH + 1
+        owner = np.repeat(np.arange(n.size), n)
+        low = np.arange(owner.size) - (np.cumsum(n) - n)[owner]
+        at = offsets[owner] + low
+        digest = _joined(half[at], half[at + LENGTH - BLOCK // 2])
+        of = pa.array(owner)
+        yield pa.RecordBatch.from_arrays([batch["gram"].take(of), batch["region"].take(of), pa.array(low),
+                                          pa.array(digest.view(np.int64))], ["gram", "region", "low", "digest"])
+
+
 def _row_key(docs: DataFrame) -> DataFrame:
     """Rows are told apart by id and text, in case an id is repeated."""
     return docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(0)).alias("id"), F.hash("doc_id", "text").alias("mark"),
@@ -225,8 +251,6 @@ def repeated_spans(rows: DataFrame) -> DataFrame:
     # One copy of each different stretch is fetched from its text and sorted.
     different = cut_lineage(mixed.groupBy("gram", "region").agg(
         F.count("*").alias("times"), F.min(F.struct("id", "mark", "at")).alias("one")))
-    wanted = different.select("one.id", "one.mark", F.struct("gram", "region", F.col("one.at").alias("at")).alias("s")) \
-        .groupBy("id", "mark").agg(F.collect_list("s").alias("wanted"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
@@ -239,9 +263,23 @@ def repeated_spans(rows: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([parts.field("gram"), parts.field("region"), pa.array(pieces, pa.binary())],
                                              ["gram", "region", "piece"])
 
-    ranges = rows.join(wanted, ["id", "mark"]).select("text", "wanted") \
-        .mapInArrow(cut, "gram long, region long, piece binary").repartition("gram").sortWithinPartitions("gram") \
+    def fetched(chosen: DataFrame) -> DataFrame:
+        wanted = (chosen.select("one.id", "one.mark", F.struct("gram", "region", F.col("one.at").alias("at")).alias("s"))
+                  .groupBy("id", "mark").agg(F.collect_list("s").alias("wanted")))
+        return rows.join(wanted, ["id", "mark"]).select("text", "wanted").mapInArrow(
+            cut, "gram long, region long, piece binary")
+
+    crowded = cut_lineage(different.groupBy("gram").agg(F.count("*").alias("n")).where(F.col("n") > CROWDED).select("gram"))
+    some = not crowded.isEmpty()
+    ranges = fetched(different.join(crowded, "gram", "left_anti") if some else different) \
+        .repartition("gram").sortWithinPartitions("gram") \
         .mapInArrow(_sort_stretches, "gram long, region long, low long, high long")
+    if some:
+        passages = fetched(different.join(crowded, "gram", "left_semi")).mapInArrow(
+            _hash_passages, "gram long, region long, low long, digest long")
+        twice = passages.groupBy("gram", "digest").agg(F.count("*").alias("n")).where("n > 1").drop("n")
+        ranges = ranges.unionByName(passages.join(twice, ["gram", "digest"]).select(
+            "gram", "region", "low", (F.col("low") + 1).alias("high")))
     several = different.where("times > 1").select("gram", "region", F.lit(0).cast("long").alias("low"), F.floor(
         F.col("one.at") % 1024 / 2).alias("high"))
     sorted_out = mixed.join(ranges.unionByName(several), ["gram", "region"]).select(

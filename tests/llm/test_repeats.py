@@ -1,6 +1,7 @@
 import random
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -35,7 +36,9 @@ def test_deep_shallow_sorting_finds_equal_prefixes(parts, length):
     assert got.tolist() == [prefix.count(p) > 1 for p in prefix]
 
 
-def test_matches_counting_every_string(spark):
+@pytest.mark.parametrize("crowded", [20_000, 3])
+def test_matches_counting_every_string(spark, monkeypatch, crowded):
+    monkeypatch.setattr(repeats, "CROWDED", crowded)
     draw = random.Random(11)
     prose = lambda n: "".join(draw.choice("abcdefgh é") for _ in range(n))
     passages = [prose(n) for n in (199, 200, 201, 260, 500, 1500)]
