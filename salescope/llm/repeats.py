@@ -10,7 +10,7 @@ but most text repeats nowhere.  So the work is narrowed down first:
 2. Where all stretches of a gram are equal, every passage in them repeats.
 3. The rest, mostly edges of copied text, is decided by sorting.  One copy of
    each different stretch is fetched and the suffixes in it are ordered by
-   deep-shallow sorting: multikey quicksort on the first 32 bytes, then blind
+   deep-shallow sorting: multikey quicksort on the first ten bytes, then blind
    tries for groups that still have a common prefix.  Suffixes that share
    ``LENGTH`` bytes are repeats.
 
@@ -37,8 +37,9 @@ GRAM = 32
 BLOCK = 256                        # a stretch is told by the hashes of its first and last block
 MOST_STARTS = 2 * BLOCK - LENGTH + 1  # so it is cut where the two would leave a gap
 WORD = 8                           # bytes compared at once
-SHALLOW = 32                       # depth to which multikey quicksort goes
-SORT_STRETCHES = 20_000            # stretches sorted together, rounded up to whole grams
+CHARACTER = 5                      # bytes that multikey quicksort takes at once
+SHALLOW = 10                       # depth to which it goes
+SORT_STRETCHES = 8_000             # stretches sorted together, rounded up to whole grams
 CROWDED = 20_000                   # a gram with more different stretches is counted, not sorted
 ODD, MIX = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9)
 
@@ -112,56 +113,61 @@ def stretches(data: np.ndarray, offsets: np.ndarray) -> dict[str, np.ndarray]:
             "at": at - begin[owner], "n": n, "inner": inner.astype(np.int64)}
 
 
-def _split(order: np.ndarray, group: np.ndarray, key: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Order each group by ``key``; members with a key of their own are done."""
-    by = np.lexsort((key, group))
-    order, group, key = order[by], group[by], key[by]
-    new = np.append(True, (group[1:] != group[:-1]) | (key[1:] != key[:-1]))
-    number = np.cumsum(new) - 1
+def _split(order: np.ndarray, group: np.ndarray, key: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """Order each group by ``key`` (of ``bits`` bits); members with a key of
+    their own are done."""
+    both = group.astype(np.uint64) << np.uint64(bits) | key.astype(np.uint64)
+    by = np.argsort(both)
+    both = both[by]
+    number = np.cumsum(np.append(False, both[1:] != both[:-1]))[:both.size]
     several = np.bincount(number)[number] > 1
-    return order[several], number[several]
+    number = number[several]
+    return order[by[several]], np.cumsum(np.append(False, number[1:] != number[:-1]))[:number.size]
 
 
-def repeated_suffixes(data: np.ndarray, start: np.ndarray, length: int = LENGTH) -> np.ndarray:
+def repeated_suffixes(data: np.ndarray, start: np.ndarray, length: int = LENGTH,
+                      group: np.ndarray | None = None) -> np.ndarray:
     """Which of the suffixes at ``start`` share ``length`` bytes with another.
 
-    Multikey quicksort splits the suffixes by one eight-byte character after
+    Multikey quicksort splits the suffixes by one five-byte character after
     the other.  From the shallow depth on, each group is a blind trie: only the
     depth at which its members first part is looked up, and they branch there
     by a single byte.  All tries grow level by level at the same time.
+    ``group`` can number suffixes that are known to differ between groups.
     """
     padded = np.append(data, np.zeros(WORD, np.uint8))
-    words = np.ndarray((data.size + 1,), ">u8", padded, strides=(1,))
+    words = np.ndarray((data.size + 1,), "<u8", padded, strides=(1,))
     repeated = np.zeros(start.size, bool)
-    order, group = np.arange(start.size), np.zeros(start.size, np.int64)
-    shallow = min(SHALLOW, length) // WORD * WORD
-    for depth in range(0, shallow, WORD):
-        if not order.size:
-            return repeated
-        order, group = _split(order, group, words[start[order] + depth].astype(np.uint64))
+    order, group = np.arange(start.size), np.zeros(start.size, np.int64) if group is None else group
+    shallow = min(SHALLOW, length) // CHARACTER * CHARACTER
+    for at in range(0, shallow, CHARACTER):
+        order, group = _split(order, group, words[start[order] + at].byteswap() >> np.uint64(64 - 8 * CHARACTER),
+                              8 * CHARACTER)
     depth = np.full(order.size, shallow)
     while order.size:
         head = np.flatnonzero(np.append(True, group[1:] != group[:-1]))
-        leader = np.repeat(order[head], np.diff(np.append(head, order.size)))
+        members = np.diff(np.append(head, order.size))
+        own = start[order]
         # Where each member parts from the first one of its group.
-        parts = depth.copy()
-        going = np.flatnonzero(parts < length)
+        going, here, there = np.arange(order.size), own + depth, np.repeat(own[head], members) + depth
+        parts = np.full(order.size, length)
         while going.size:
-            apart = words[start[order[going]] + parts[going]] != words[start[leader[going]] + parts[going]]
-            parts[going] += np.where(apart, 0, WORD)
-            going = going[~apart & (parts[going] < length)]
-        for _ in range(WORD - 1):
-            inside = parts < length
-            inside[inside] = data[start[order[inside]] + parts[inside]] == data[start[leader[inside]] + parts[inside]]
-            parts += inside
-        branch = np.repeat(np.minimum.reduceat(parts, head), np.diff(np.append(head, order.size)))
+            differs = words[here] ^ words[there]
+            apart = np.flatnonzero(differs)
+            if apart.size:
+                lowest = differs[apart] & (~differs[apart] + np.uint64(1))
+                equal = np.bitwise_count(lowest - np.uint64(1)) // 8
+                parts[going[apart]] = np.minimum(here[apart] - own[going[apart]] + equal, length)
+            left = (differs == 0) & (here + WORD - own[going] < length)
+            going, here, there = going[left], here[left] + WORD, there[left] + WORD
+        branch = np.repeat(np.minimum.reduceat(parts, head), members)
         whole = branch >= length
         repeated[order[whole]] = True
         order, group, branch = order[~whole], group[~whole], branch[~whole]
         if order.size:
-            kept = np.full(start.size, 0)
+            kept = np.zeros(start.size, np.int64)
             kept[order] = branch
-            order, group = _split(order, group, data[start[order] + branch])
+            order, group = _split(order, group, data[start[order] + branch], 8)
             depth = kept[order]
     return repeated
 
@@ -181,7 +187,9 @@ def _sort_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         n = np.diff(offsets) - LENGTH + 1
         base = np.cumsum(n) - n
         owner = np.repeat(np.arange(n.size), n)
-        hit = repeated_suffixes(data, offsets[owner] + np.arange(owner.size) - base[owner])
+        grams = upto["gram"].to_numpy()
+        number = np.cumsum(np.append(False, grams[1:] != grams[:-1]))
+        hit = repeated_suffixes(data, offsets[owner] + np.arange(owner.size) - base[owner], group=number[owner])
         # Ranges must not run on from one stretch into the next.
         spaced = np.zeros(owner.size + n.size, bool)
         spaced[np.arange(owner.size) + owner] = hit
