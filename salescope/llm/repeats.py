@@ -36,6 +36,7 @@ LENGTH = 200
 GRAM = 32
 BLOCK = 256                        # a stretch is told by the hashes of its first and last block
 MOST_STARTS = 2 * BLOCK - LENGTH + 1  # so it is cut where the two would leave a gap
+SCAN_BYTES = 1 << 19               # text searched at once, so that its arrays stay in the processor's cache
 WORD = 8                           # bytes compared at once
 CHARACTER = 5                      # bytes that multikey quicksort takes at once
 SHALLOW = 10                       # depth to which it goes
@@ -239,7 +240,7 @@ def repeated_spans(rows: DataFrame) -> DataFrame:
     spans can overlap."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", SCAN_BYTES):
             found = stretches(*flat(batch["text"]))
             doc = pa.array(found.pop("doc"))
             yield pa.RecordBatch.from_arrays([batch["id"].take(doc), batch["mark"].take(doc), *map(pa.array, found.values())],
