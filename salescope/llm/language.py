@@ -10,7 +10,6 @@ text's own language is the one that holds most of its letters.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import cache
 from typing import NamedTuple
 
 import numpy as np
@@ -53,18 +52,22 @@ class Letters(NamedTuple):
     begins: np.ndarray   # position of each text in the slice
 
 
-@cache
+_letter_tables: list[tuple[np.ndarray, np.ndarray]] = []  # made once per task, when first needed
+
+
 def _letter_table() -> tuple[np.ndarray, np.ndarray]:
     """For every code point, its lower-case letter (0 if it is none) and script."""
-    lower = np.zeros(0x110000, np.uint32)
-    for code in range(0x110000):
-        letter = chr(code)
-        if letter.isalpha():
-            small = letter.lower()
-            lower[code] = ord(small) if len(small) == 1 else code
-    starts = sorted(SCRIPT_STARTS)
-    names = np.array([SCRIPTS.index(SCRIPT_STARTS[s]) for s in starts], np.uint8)
-    return lower, names[np.searchsorted(starts, np.arange(0x110000), "right") - 1]
+    if not _letter_tables:
+        lower = np.zeros(0x110000, np.uint32)
+        for code in range(0x110000):
+            letter = chr(code)
+            if letter.isalpha():
+                small = letter.lower()
+                lower[code] = ord(small) if len(small) == 1 else code
+        starts = sorted(SCRIPT_STARTS)
+        names = np.array([SCRIPTS.index(SCRIPT_STARTS[s]) for s in starts], np.uint8)
+        _letter_tables.append((lower, names[np.searchsorted(starts, np.arange(0x110000), "right") - 1]))
+    return _letter_tables[0]
 
 
 def letters_of(texts: pa.Array) -> Letters:
