@@ -11,6 +11,7 @@ cluster is the number of midpoints between sorted centroids that lie below it
 
 from __future__ import annotations
 
+from collections import defaultdict
 from dataclasses import dataclass
 
 import numpy as np
@@ -45,41 +46,63 @@ class Centroids1D:
 
 
 def fit_kmeans_1d(df: DataFrame, col: str, k: int, tol: float = 1e-9) -> Centroids1D:
-    """Fit k-means with ``k`` clusters (fewer when there are fewer distinct values).
+    """Fit k-means with ``k`` clusters (fewer when there are fewer distinct values)."""
+    return fit_kmeans_1d_groups(df.withColumn("_all", F.lit(0)), "_all", col, k, tol).get(0, Centroids1D(()))
 
-    Rounds stop when no centroid moves by more than ``tol`` times the range
-    of the centroids.
+
+def fit_kmeans_1d_groups(df: DataFrame, group: str, col: str, k: int, tol: float = 1e-9) -> dict[object, Centroids1D]:
+    """One k-means per value of ``group`` (few values), all fitted in the same jobs.
+
+    Rounds stop for a group when no centroid of it moves by more than ``tol``
+    times the range of its centroids.
     """
     hist = (df.filter(F.col(col).isNotNull())
-            .groupBy(F.col(col).cast("double").alias("x"))
+            .groupBy(F.col(group).alias("g"), F.col(col).cast("double").alias("x"))
             .agg(F.count(F.lit(1)).alias("n"))
             .persist(StorageLevel.MEMORY_AND_DISK))
     try:
-        centroids = _best_of_summary(hist, k)
-        while centroids.k:
-            rows = (hist.groupBy(centroids.cluster(F.col("x")).alias("c"))
+        fitted = _best_of_summary(hist, k)
+        moving = set(fitted)
+        while moving:
+            rows = (hist.filter(F.col("g").isin(list(moving)))
+                    .groupBy("g", grouped_cluster({g: fitted[g] for g in moving}, F.col("g"), F.col("x")).alias("c"))
                     .agg((F.sum(F.col("x") * F.col("n")) / F.sum("n")).alias("m"))
                     .collect())
-            means = {r["c"]: r["m"] for r in rows}
-            updated = tuple(sorted(means.get(i, c) for i, c in enumerate(centroids.values)))
-            shift = max(abs(a - b) for a, b in zip(updated, centroids.values))
-            centroids = Centroids1D(updated)
-            if shift <= tol * (updated[-1] - updated[0]):
-                break
-        return centroids
+            means = {(r["g"], r["c"]): r["m"] for r in rows}
+            for g in list(moving):
+                before = fitted[g].values
+                updated = tuple(sorted(means.get((g, i), c) for i, c in enumerate(before)))
+                fitted[g] = Centroids1D(updated)
+                if max(abs(a - b) for a, b in zip(updated, before)) <= tol * (updated[-1] - updated[0]):
+                    moving.remove(g)
+        return fitted
     finally:
         hist.unpersist()
 
 
-def _best_of_summary(hist: DataFrame, k: int) -> Centroids1D:
-    """The best centroids of at most ``SUMMARY_BUCKETS + 1`` weighted points:
-    the mean of each equal-width bin that holds values."""
-    bounds = hist.select(F.struct(F.min("x").alias("lo"), F.max("x").alias("hi"))).scalar()
-    width = (bounds["hi"] - bounds["lo"]) / F.lit(float(SUMMARY_BUCKETS))
-    bin_of = F.when(width > 0, F.floor((F.col("x") - bounds["lo"]) / width)).otherwise(F.lit(0))
-    summary = sorted((r["s"] / r["n"], r["n"]) for r in hist.groupBy(bin_of.alias("b")).agg(
-        F.sum("n").alias("n"), F.sum(F.col("x") * F.col("n")).alias("s")).collect())
-    return Centroids1D(best_intervals(np.array([x for x, _ in summary]), np.array([n for _, n in summary], float), k))
+def grouped_cluster(fitted: dict[object, Centroids1D], group: Column, x: Column) -> Column:
+    """The cluster of ``x`` under the centroids of its group."""
+    cluster = F.lit(None).cast("int")
+    for g, centroids in fitted.items():
+        cluster = F.when(group == F.lit(g), centroids.cluster(x)).otherwise(cluster)
+    return cluster
+
+
+def _best_of_summary(hist: DataFrame, k: int) -> dict[object, Centroids1D]:
+    """Per group the best centroids of at most ``SUMMARY_BUCKETS + 1`` weighted
+    points: the mean of each equal-width bin that holds values."""
+    bounds = hist.groupBy("g").agg(F.min("x").alias("lo"), F.max("x").alias("hi"))
+    width = (F.col("hi") - F.col("lo")) / F.lit(float(SUMMARY_BUCKETS))
+    bin_of = F.when(width > 0, F.floor((F.col("x") - F.col("lo")) / width)).otherwise(F.lit(0))
+    points = defaultdict(list)
+    for r in (hist.join(F.broadcast(bounds), "g").groupBy("g", bin_of.alias("b"))  # one row per group
+              .agg(F.sum("n").alias("n"), F.sum(F.col("x") * F.col("n")).alias("s")).collect()):
+        points[r["g"]].append((r["s"] / r["n"], r["n"]))
+    fitted = {}
+    for g, summary in points.items():
+        x, n = np.array(sorted(summary), dtype=float).T
+        fitted[g] = Centroids1D(best_intervals(x, n, k))
+    return fitted
 
 
 def best_intervals(x: np.ndarray, n: np.ndarray, k: int) -> tuple[float, ...]:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salescope.functions.scaling import minmax_scale
@@ -22,11 +22,13 @@ def rfm_score(rfm: DataFrame) -> DataFrame:
     ).drop("recency_scaled", "frequency_scaled", "monetary_scaled")
 
 
-def churn_score(rfm_as_of: DataFrame) -> DataFrame:
+def churn_score(rfm_as_of: DataFrame, max_recency: Column | None = None) -> DataFrame:
     """Adds ``churn_score``: the mean of ``1/(1+frequency)`` and
     ``recency/max(recency)``; the second term is skipped when the maximum
-    recency is 0 (it is undefined, not zero)."""
-    max_recency = rfm_as_of.select(F.max("recency").cast("double")).scalar()
+    recency is 0 (it is undefined, not zero).  The maximum is taken over all
+    rows unless it is given."""
+    if max_recency is None:
+        max_recency = rfm_as_of.select(F.max("recency").cast("double")).scalar()
     loyalty = 1.0 / (1.0 + F.col("frequency").cast("double"))
     staleness = F.when(max_recency != 0, F.col("recency").cast("double") / max_recency)
     score = F.when(staleness.isNull(), loyalty).otherwise((loyalty + staleness) / 2.0)

@@ -9,14 +9,19 @@ makes the names mean something.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from salescope.functions.dates import as_of_literal, whole_days
 from salescope.functions.scaling import minmax_scale
 from salescope.operators.aggregates import DEFAULT_AS_OF, entity_rfm, first_by_line, rfm_as_of
-from salescope.operators.kmeans import Centroids1D, fit_kmeans_1d
+from salescope.operators.kmeans import Centroids1D, fit_kmeans_1d, fit_kmeans_1d_groups, grouped_cluster
 from salescope.operators.ranking import running_total
 from salescope.operators.scores import churn_score, rfm_score
+from salescope.plans.abc import report_folder
+from salescope.sources.reports import write_csv_report
 from salescope.sources.sales import load_clean_lines
 from salescope.sources.worktables import cut_lineage
 
@@ -245,3 +250,81 @@ def davies_bouldin_1d(df: DataFrame, value: str, label: str) -> DataFrame:
 
 def run_churn_davies_bouldin(spark: SparkSession, tables_dir: str) -> DataFrame:
     return davies_bouldin_1d(churn_tiers(load_clean_lines(spark, tables_dir)), "churn_score", "tier")
+
+
+# As-of dates of the tier transitions: the first day of each quarter.
+QUARTERS = [f"{year}-{month:02d}-01" for year in range(2019, 2025) for month in (1, 4, 7, 10)][1:]
+
+
+def churn_tier_transitions(lines: DataFrame, dates: list[str] = QUARTERS) -> DataFrame:
+    """Clients per churn tier on each date and the tier they had on the date before.
+
+    Lines are aggregated once per client and period between dates; the scores
+    of all dates come from those sums and are cut in the same jobs.
+    """
+    instants = F.array(*[as_of_literal(f"{d} 00:00:00") for d in dates])
+    # Number of dates up to the sale: the first date after it.
+    period = F.size(F.filter(instants, lambda t: t <= F.col("sale_time")))
+    known = (lines.filter(F.col("client_id").isNotNull()).withColumn("period", period)
+             .filter(F.col("period") < len(dates))
+             .groupBy("client_id", "period").agg(F.max("sale_time").alias("last_sale"), F.count(F.lit(1)).alias("n"))
+             .withColumn("at", F.explode(F.sequence(F.col("period"), F.lit(len(dates) - 1))))
+             .groupBy("client_id", "at").agg(F.max("last_sale").alias("last_sale"), F.sum("n").alias("frequency"))
+             .withColumn("recency", whole_days(F.col("last_sale"), F.get(instants, F.col("at")))))
+    known = cut_lineage(known)
+    oldest = known.groupBy("at").agg(F.max("recency").cast("double").alias("oldest"))
+    scored = cut_lineage(churn_score(known.join(F.broadcast(oldest), "at"), F.col("oldest")))  # one row per date
+    fitted = fit_kmeans_1d_groups(scored, "at", "churn_score", len(CHURN_TIERS))
+    tiers = F.array(*[F.lit(t) for t in CHURN_TIERS])
+    dated = scored.withColumn("tier", F.get(tiers, grouped_cluster(fitted, F.col("at"), F.col("churn_score"))))
+    # A client known on one date is known on all later ones.
+    before = F.lag("tier").over(Window.partitionBy("client_id").orderBy("at"))
+    moves = (dated.withColumn("from_tier", before).filter(F.col("at") > 0)
+             .groupBy("at", "from_tier", F.col("tier").alias("to_tier")).agg(F.count(F.lit(1)).alias("clients")))
+    days = F.array(*[F.lit(d).cast("date") for d in dates])
+    had_tier = F.sum("clients").over(Window.partitionBy("at", "from_tier"))
+    return moves.select(
+        F.get(days, F.col("at") - 1).alias("from_date"), F.get(days, F.col("at")).alias("to_date"),
+        "from_tier", "to_tier", "clients", (100.0 * F.col("clients") / had_tier).alias("share_pct"))
+
+
+def run_churn_tier_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clients moving between churn tiers from quarter to quarter."""
+    return churn_tier_transitions(load_clean_lines(spark, tables_dir))
+
+
+def segment_figures(members: DataFrame, report: str, segment: str, score: str) -> DataFrame:
+    """Size, mean score and confidence per segment, with the chart caption."""
+    total = members.select(F.count(F.lit(1))).scalar()
+    figures = members.groupBy(F.col(segment).alias("segment")).agg(
+        F.count(F.lit(1)).alias("members"), F.avg(score).alias("mean_score"),
+        F.avg("confidence").alias("mean_confidence"), F.min(score).alias("least"), F.max(score).alias("greatest"),
+    ).withColumn("share_pct", 100.0 * F.col("members") / total)
+    if report == "churn":
+        caption = F.format_string(
+            "%.2f%%\n%d clients\nAvg Churn: %.2f\nChurn Interval: %.2f - %.2f\nAvg Confidence: %.2f%%",
+            "share_pct", "members", "mean_score", "least", "greatest", "mean_confidence")
+    else:
+        caption = F.format_string(f"%s\n%d {report}\nAvg RFM: %.2f\nConfidence: %.2f%%",
+                                  "segment", "members", "mean_score", "mean_confidence")
+    return figures.select(F.lit(report).alias("report"), "segment", "members", "share_pct", "mean_score",
+                          "mean_confidence", caption.alias("caption"))
+
+
+def run_segment_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the client, product and churn reports as sorted CSV (folders
+    ``reports/<report>_segments`` of the work folder) and return the figures
+    of every segment."""
+    lines = load_clean_lines(spark, tables_dir)
+    reports = [
+        ("clients", cut_lineage(client_segments(lines)), "segment", "rfm_score", [F.desc("rfm_score"), "client_id"]),
+        ("products", cut_lineage(product_segments(lines)), "segment", "rfm_score", [F.desc("rfm_score"), "product_id"]),
+        ("churn", cut_lineage(churn_tiers(lines)), "tier", "churn_score", ["churn_score", "client_id"]),
+    ]
+    for report, members, _, _, order in reports:
+        folder = report_folder(spark, lines, f"{report}_segments")
+        if folder is None:
+            raise RuntimeError("segment reports need a work folder (salescope.work.dir or spark.checkpoint.dir)")
+        write_csv_report(members.orderBy(*order), folder)
+    return reduce(DataFrame.unionByName, [segment_figures(members, report, segment, score)
+                                          for report, members, segment, score, _ in reports])
