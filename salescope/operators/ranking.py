@@ -2,8 +2,8 @@
 
 A window without a partition column runs in a single task, so global running
 totals and global numbering are computed in range buckets instead: bucket
-boundaries are sampled once (``approxQuantile``) and become literals of the
-plan, each bucket is ranked in its own task, and bucket offsets come from a
+boundaries are sampled once (``approxQuantile``, or text keys picked by hash)
+and become literals of the plan, each bucket is ranked in its own task, and bucket offsets come from a
 table with one row per bucket.  Because the boundaries are literals, a
 recomputed partition always lands in the same bucket.
 """
@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 # Rows ranked by one task; larger inputs get more range buckets.
 ROWS_PER_BUCKET = 500_000
+SAMPLE_PER_BUCKET = 100
 
 
 def bucket_count(df: DataFrame) -> int:
@@ -32,16 +33,16 @@ def top_k_per_group(df: DataFrame, group_cols: list[str], order_cols: list[Colum
     return df.withColumn(rank_col, F.row_number().over(w)).filter(F.col(rank_col) <= k)
 
 
-def order_key_as_double(c: Column, data_type: T.DataType) -> Column:
-    """A double that never decreases when the value increases.
+def sampled_boundaries(df: DataFrame, key: str, buckets: int) -> list[str]:
+    """Up to ``buckets - 1`` text keys that cut the distinct keys evenly.
 
-    Numbers are cast; strings use their first seven UTF-8 bytes read as a
-    big-endian integer, which follows Spark's binary (code point) order.
+    The sample is taken by a hash of the key, about ``SAMPLE_PER_BUCKET`` keys
+    per bucket, so it is the same whenever the keys are.
     """
-    if isinstance(data_type, T.StringType):
-        padded = F.rpad(F.encode(c, "UTF-8").cast("binary"), 7, F.unhex(F.lit("00")))
-        return F.conv(F.hex(F.substring(padded, 1, 7)), 16, 10).cast("double")
-    return c.cast("double")
+    step = max(1, df.count() // (buckets * SAMPLE_PER_BUCKET))
+    sample = sorted(bytes(r[0]) for r in df.filter(F.pmod(F.xxhash64(key), F.lit(step)) == 0)
+                    .filter(F.col(key).isNotNull()).select(F.encode(key, "UTF-8")).distinct().collect())
+    return sorted({sample[len(sample) * i // buckets] for i in range(1, buckets)}) if sample else []
 
 
 def range_bucket(df: DataFrame, key: str, descending: bool = False,
@@ -53,16 +54,20 @@ def range_bucket(df: DataFrame, key: str, descending: bool = False,
     """
     if buckets is None:
         buckets = bucket_count(df)
-    data_type = df.schema[key].dataType
-    probe = order_key_as_double(F.col(key), data_type)
-    probs = [i / buckets for i in range(1, buckets)]
-    bounds = df.select(probe.alias("_k")).stat.approxQuantile("_k", probs, 0.001) if probs else []
-    bounds = sorted({b for b in bounds if b is not None})
+    if buckets == 1:
+        return F.lit(0)
+    if isinstance(df.schema[key].dataType, T.StringType):
+        value, bounds = F.col(key), [b.decode("utf-8") for b in sampled_boundaries(df, key, buckets)]
+    else:
+        value = F.col(key).cast("double")
+        probs = [i / buckets for i in range(1, buckets)]
+        found = df.select(value.alias("_k")).stat.approxQuantile("_k", probs, 0.001)
+        bounds = sorted({b for b in found if b is not None})
     if not bounds:
         return F.lit(0)
     if descending:
-        return sum((F.when(probe < F.lit(b), 1).otherwise(0) for b in bounds[::-1]), F.lit(0))
-    return sum((F.when(probe > F.lit(b), 1).otherwise(0) for b in bounds), F.lit(0))
+        return sum((F.when(value < F.lit(b), 1).otherwise(0) for b in bounds[::-1]), F.lit(0))
+    return sum((F.when(value > F.lit(b), 1).otherwise(0) for b in bounds), F.lit(0))
 
 
 def running_total(df: DataFrame, value_col: str, order_cols: list[Column], first_key: str,
