@@ -1,19 +1,20 @@
 """Licence of every file, from notices in files and from licence files above them.
 
-Lines are compared with licence notices by the cosine of their TF-IDF vectors.
-The vectors are sparse, and a line can only come near a notice if it shares its
-weightiest terms; only lines that hold such a term are compared.  A file
-without a notice takes the licence of the nearest directory above it that holds
-a licence file.
+Files are compared with short notices and whole licence texts by the cosine of
+their TF-IDF vectors.  A notice can stand anywhere, wrapped over comment lines or
+inside a long one, so each template is compared with stretches of words of about
+its own length.  Only files that hold enough of a template's terms to reach the
+cosine at all are looked at closely.  A file without a notice takes the licence of
+the nearest directory above it that holds a licence file.
 """
 
 from __future__ import annotations
 
-import math
 import re
-from collections import Counter
 from collections.abc import Iterator
+from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -37,51 +38,72 @@ LEAST_COSINE = 0.8
 LICENCE_FILE = r"(?i)(^|/)(licen[cs]e|copying|notice)(\.[a-z]+)?$"
 TERM = re.compile(r"[^\W_]+(?:\.[0-9]+)*")
 
-Vector = dict[str, float]
+
+def licence_texts() -> dict[str, list[str]]:
+    """Whole licence texts by SPDX identifier."""
+    return {path.stem: [path.read_text("utf-8")] for path in (Path(__file__).parent / "licence_texts").glob("*.txt")}
 
 
 class NoticeIndex:
-    """TF-IDF vectors of the notices, and the terms that a near line must share."""
-
-    def __init__(self, notices: dict[str, list[str]] = NOTICES, least: float = LEAST_COSINE):
-        bags = [(name, Counter(TERM.findall(text.lower()))) for name, texts in sorted(notices.items()) for text in texts]
-        seen = Counter(term for _, bag in bags for term in bag)
-        self.least, self.rare = least, 1 + math.log(1 + len(bags))
-        self.idf = {term: 1 + math.log((1 + len(bags)) / (1 + n)) for term, n in seen.items()}
-        self.vectors = [(name, self.vector(bag)) for name, bag in bags]
-        self.needed: set[str] = set()
-        for _, vector in self.vectors:
-            left = 1.0
-            for term, weight in sorted(vector.items(), key=lambda x: (-x[1], x[0])):
-                if left < least * least:  # the terms after this one can't reach the cosine
-                    break
-                self.needed.add(term)
-                left -= weight * weight
-
-    def vector(self, bag: Counter[str]) -> Vector:
-        raw = {term: n * self.idf.get(term, self.rare) for term, n in bag.items()}
-        norm = math.sqrt(sum(x * x for x in raw.values())) or 1.0
-        return {term: x / norm for term, x in raw.items()}
-
-    def best(self, line: str) -> tuple[float, str] | None:
-        """Highest cosine and its licence; ties go to the first by name."""
-        own = self.vector(Counter(TERM.findall(line)))
-        scored = [(sum(w * own.get(term, 0.0) for term, w in vector.items()), name) for name, vector in self.vectors]
-        top = max(scored, key=lambda x: x[0])
-        return top if top[0] >= self.least else None
+    """TF-IDF vectors of short notices and whole licence texts."""
+
+    def __init__(self, notices: dict[str, list[str]] = NOTICES, texts: dict[str, list[str]] | None = None,
+                 least: float = LEAST_COSINE):
+        # A whole text says more than a notice, which another licence's text may quote.
+        ranked = [(2, licence_texts() if texts is None else texts), (1, notices)]
+        found = [(rank, name, TERM.findall(text.lower())) for rank, group in ranked for name, each in sorted(group.items())
+                 for text in each]
+        self.least = least
+        self.names = [(rank, name) for rank, name, _ in found]
+        self.lengths = [len(words) for _, _, words in found]
+        self.terms = {term: i for i, term in enumerate(sorted({term for _, _, words in found for term in words}))}
+        counts = np.zeros((len(found), len(self.terms) + 1))  # the last column stands for all other terms
+        for row, (_, _, words) in zip(counts, found):
+            np.add.at(row, [self.terms[term] for term in words], 1)
+        self.idf = 1 + np.log((1 + len(found)) / (1 + (counts > 0).sum(0)))
+        raw = np.where(counts > 0, 1 + np.log(np.maximum(counts, 1)), 0) * self.idf
+        self.vectors = raw / np.maximum(np.sqrt((raw * raw).sum(1, keepdims=True)), 1e-9)
+        self.squares = self.vectors ** 2
+
+    def cosine(self, template: int, words: np.ndarray) -> float:
+        term, n = np.unique(words, return_counts=True)
+        column = np.minimum(term, len(self.terms))
+        own = (1 + np.log(n)) * self.idf[column]
+        return round(float(own @ self.vectors[template, column] / np.sqrt(own @ own)), 6)
+
+    def stretches(self, template: int, words: np.ndarray) -> Iterator[np.ndarray]:
+        """Stretches that could come near the template, from its first term to its last."""
+        square = self.squares[template, np.minimum(words, len(self.terms))]
+        mass, inside = np.append(0, np.cumsum(square)), np.flatnonzero(square)
+        spans = set()
+        for size in (self.lengths[template], self.lengths[template] * 3 // 2):
+            size = min(size, words.size)
+            begin = np.append(np.arange(0, words.size - size, max(1, size // 16)), words.size - size)
+            begin = begin[mass[begin + size] - mass[begin] >= self.least ** 2 - 1e-6]
+            first, last = inside[np.searchsorted(inside, begin)], inside[np.searchsorted(inside, begin + size) - 1]
+            spans.update(zip(first.tolist(), (last + 1).tolist()))
+        return (words[a:b] for a, b in sorted(spans))
+
+    def best(self, text: str) -> tuple[float, str] | None:
+        """Highest cosine in a lower-case text and its licence; ties go to the first by name."""
+        words = TERM.findall(text)
+        known = [self.terms[term] for term in self.terms.keys() & set(words)]
+        near = np.flatnonzero(self.squares[:, known].sum(1) >= self.least ** 2 - 1e-6)
+        if not near.size:
+            return None
+        others: dict[str, int] = {}
+        coded = np.array([self.terms[w] if w in self.terms else len(self.terms) + others.setdefault(w, len(others))
+                          for w in words])
+        top = (0, 0.0, "")
+        for i in near.tolist():
+            rank, name = self.names[i]
+            cosine = max((self.cosine(i, part) for part in self.stretches(i, coded)), default=0.0)
+            if cosine >= self.least and (rank, cosine) > top[:2]:
+                top = (rank, cosine, name)
+        return top[1:] if top[2] else None
 
     def scan(self, text: str) -> tuple[float, str] | None:
-        """The best notice among all lines of a text."""
-        text, lines = text.lower(), set()
-        for term in self.needed:
-            at = text.find(term)
-            while at >= 0:
-                end = text.find("\n", at)
-                end = len(text) if end < 0 else end
-                lines.add((text.rfind("\n", 0, at) + 1, end))
-                at = text.find(term, end)
-        found = [hit for a, b in sorted(lines) if (hit := self.best(text[a:b]))]
-        return max(found, key=lambda x: x[0], default=None)
+        return self.best(text.lower())
 
 
 def own_licences(files: DataFrame, index: NoticeIndex) -> DataFrame:

@@ -1,6 +1,6 @@
 from pyspark.sql import functions as F
 
-from salescope.llm.licences import NOTICES, TERM, NoticeIndex, scan_licences
+from salescope.llm.licences import NOTICES, TERM, NoticeIndex, licence_texts, scan_licences
 
 
 def test_scan_skips_no_near_line():
@@ -26,3 +26,13 @@ def test_inheritance_from_the_nearest_directory(spark):
         1: ("MIT", None), 2: ("GPL-3.0", None), 3: ("GPL-3.0", "a/b"), 4: ("MIT", ""), 5: ("Apache-2.0", None),
         6: (None, None), 7: ("MIT", None), 8: ("MIT", ""), 9: ("GPL-3.0", "a/b"), 10: ("GPL-3.0", "a/b")}
     assert scan_licences(files.limit(0)).count() == 0
+
+
+def test_whole_texts_wrapped_headers_and_notices_in_long_lines():
+    index, texts = NoticeIndex(), licence_texts()
+    for name, (text,) in texts.items():
+        assert index.scan(f"{name}\n\nCopyright (c) 2020 Somebody. All rights reserved.\n\n{text}")[1] == name
+    header = "/*\n" + "".join(f" * {line}\n" for line in texts["MIT"][0].replace(", ", ",\n").splitlines()) + " */\n"
+    assert index.scan(header + "int total = 0; // adds up the parts\n" * 500)[1] == "MIT"
+    assert index.scan("# Licensed under the Apache\n# License, Version\n# 2.0.\nimport os\n")[1] == "Apache-2.0"
+    assert index.scan("word " * 300 + "Licensed under CC BY-NC 4.0. " + "word " * 300)[1] == "CC-BY-NC-4.0"
