@@ -5,7 +5,9 @@ their TF-IDF vectors.  A notice can stand anywhere, wrapped over comment lines o
 inside a long one, so each template is compared with stretches of words of about
 its own length.  Only files that hold enough of a template's terms to reach the
 cosine at all are looked at closely.  A file without a notice takes the licence of
-the nearest directory above it that holds a licence file.
+the nearest directory above it that holds a licence file.  One that reserves its
+rights, or names a licence that no template describes, has terms of its own and
+takes nothing.
 """
 
 from __future__ import annotations
@@ -34,6 +36,16 @@ NOTICES = {
     "MIT": ["Released under the MIT License.", "Licensed under the MIT License."],
     "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
 }
+PROPRIETARY, UNKNOWN = "proprietary", "unknown"
+# Notices that count only in files without a known licence, many of which reserve rights too.
+RESERVED = {
+    PROPRIETARY: ["All rights reserved.", "Proprietary and confidential.",
+                  "Unauthorized copying of this file, via any medium, is strictly prohibited."],
+    UNKNOWN: ["Some rights reserved."],
+}
+# A grant under any licence, in words without punctuation.
+GRANT = re.compile(r"\b(?:licen[cs]ed under|spdx license identifier|(?:available|covered|distributed|governed|published|released)"
+                   r" (?:under|by) (?:\S+ ){0,8}licen[cs]e)\b")
 LEAST_COSINE = 0.8
 LICENCE_FILE = r"(?i)(^|/)(licen[cs]e|copying|notice)(\.[a-z]+)?$"
 TERM = re.compile(r"[^\W_]+(?:\.[0-9]+)*")
@@ -50,7 +62,7 @@ class NoticeIndex:
     def __init__(self, notices: dict[str, list[str]] = NOTICES, texts: dict[str, list[str]] | None = None,
                  least: float = LEAST_COSINE):
         # A whole text says more than a notice, which another licence's text may quote.
-        ranked = [(2, licence_texts() if texts is None else texts), (1, notices)]
+        ranked = [(2, licence_texts() if texts is None else texts), (1, notices), (0, RESERVED)]
         found = [(rank, name, TERM.findall(text.lower())) for rank, group in ranked for name, each in sorted(group.items())
                  for text in each]
         self.least = least
@@ -84,25 +96,30 @@ class NoticeIndex:
             spans.update(zip(first.tolist(), (last + 1).tolist()))
         return (words[a:b] for a, b in sorted(spans))
 
-    def best(self, text: str) -> tuple[float, str] | None:
-        """Highest cosine in a lower-case text and its licence; ties go to the first by name."""
+    def best(self, text: str) -> tuple[float | None, str] | None:
+        """Highest cosine in a lower-case text and its licence; ties go to the
+        first by name.  A grant that is near no template is unknown, without a cosine."""
         words = TERM.findall(text)
         known = [self.terms[term] for term in self.terms.keys() & set(words)]
         near = np.flatnonzero(self.squares[:, known].sum(1) >= self.least ** 2 - 1e-6)
-        if not near.size:
-            return None
+        top = self._nearest(near.tolist(), words) if near.size else None
+        if (top is None or top[0] == 0) and "licen" in text and GRANT.search(" ".join(words)):
+            return None, UNKNOWN
+        return top and top[1:]
+
+    def _nearest(self, near: list[int], words: list[str]) -> tuple[int, float, str] | None:
         others: dict[str, int] = {}
         coded = np.array([self.terms[w] if w in self.terms else len(self.terms) + others.setdefault(w, len(others))
                           for w in words])
-        top = (0, 0.0, "")
-        for i in near.tolist():
+        top = (-1, 0.0, "")
+        for i in near:
             rank, name = self.names[i]
             cosine = max((self.cosine(i, part) for part in self.stretches(i, coded)), default=0.0)
             if cosine >= self.least and (rank, cosine) > top[:2]:
                 top = (rank, cosine, name)
-        return top[1:] if top[2] else None
+        return top if top[2] else None
 
-    def scan(self, text: str) -> tuple[float, str] | None:
+    def scan(self, text: str) -> tuple[float | None, str] | None:
         return self.best(text.lower())
 
 
@@ -129,12 +146,14 @@ def scan_licences(files: DataFrame, notices: dict[str, list[str]] = NOTICES) ->
 
     ``files`` has ``file_id``, ``path`` and ``text``; other columns are
     ignored.  One row per input row.  Null texts have no notice, and null paths
-    inherit nothing.  If a directory has several licence files, the one with
-    the best match counts, then the first by name.
+    inherit nothing.  If a directory has several licence files, a known licence
+    counts before ``proprietary`` and ``unknown``, then the best match, then the
+    first by name.
     """
     scanned = cut_lineage(own_licences(files, NoticeIndex(notices)).withColumn("directory", _directory(F.col("path"))))
     granted = (scanned.where(F.col("own").isNotNull() & F.col("path").rlike(LICENCE_FILE)).groupBy("directory")
-               .agg(F.min(F.struct((-F.col("cosine")).alias("order"), "own")).alias("grant"))
+               .agg(F.min(F.struct(F.col("own").isin(PROPRIETARY, UNKNOWN).alias("last"),
+                                 (-F.coalesce("cosine", F.lit(0.0))).alias("order"), "own")).alias("grant"))
                .select(F.col("directory").alias("above"), F.col("grant.own").alias("inherited")))
     parts = F.split("directory", "/")
     above = F.transform(F.sequence(F.lit(0), F.size(parts)), lambda n: F.array_join(F.slice(parts, 1, n), "/"))

@@ -36,3 +36,14 @@ def test_whole_texts_wrapped_headers_and_notices_in_long_lines():
     assert index.scan(header + "int total = 0; // adds up the parts\n" * 500)[1] == "MIT"
     assert index.scan("# Licensed under the Apache\n# License, Version\n# 2.0.\nimport os\n")[1] == "Apache-2.0"
     assert index.scan("word " * 300 + "Licensed under CC BY-NC 4.0. " + "word " * 300)[1] == "CC-BY-NC-4.0"
+
+
+def test_files_with_terms_of_their_own_inherit_nothing(spark):
+    rows = [(1, "LICENSE", NOTICES["MIT"][0]), (2, "a.py", "# Copyright 2020 Somebody. All rights reserved.\ncode"),
+            (3, "b.py", "// Released under the\n// Sunflower License.\ncode"), (4, "c.py", "SPDX-License-Identifier: Sunflower"),
+            (5, "d.py", "All rights reserved. Licensed under CC BY 4.0."), (6, "e.py", "The film was released under another title."),
+            (7, "in/LICENSE", "All rights reserved."), (8, "in/f.py", "code")]
+    got = {r.file_id: (r.licence, r.from_directory) for r in scan_licences(
+        spark.createDataFrame(rows, "file_id long, path string, text string")).collect()}
+    assert got == {1: ("MIT", None), 2: ("proprietary", None), 3: ("unknown", None), 4: ("unknown", None),
+                   5: ("CC-BY-4.0", None), 6: ("MIT", ""), 7: ("proprietary", None), 8: ("proprietary", "in")}
