@@ -2,11 +2,9 @@
 
 Calls and results arrive as separate messages, possibly out of order.  They are
 joined by conversation and call identifier.  An argument can refer to another
-call's result as ``{{call id}}``.  Mostly such calls come later than what they
-need, and the order of turns will do.  In conversations where one does not, a
-call's level is one more than the highest level among the calls that it needs,
-so sorting by level puts every call after what it depends on.  All of it is
-DataFrame functions and joins.
+call's result as ``{{call id}}``.  A call's level is one more than the highest
+level among the calls that it needs, so sorting by level puts every call after
+what it depends on.  All of it is DataFrame functions and joins.
 """
 
 from __future__ import annotations
@@ -43,23 +41,34 @@ def call_levels(needs: DataFrame) -> DataFrame:
     """``level`` of every call in ``needs`` (``conv_id``, ``call_id``,
     ``needed``) that does not depend on itself.
 
-    A round settles all calls whose needs are settled, so there are as many
-    rounds as the longest chain of calls has links.  Calls that nothing is
-    known of, such as ones that need nothing, have level 0.
+    A round settles all calls whose needs are settled.  It also lets every call
+    that waits for one with a single open need wait for that need instead, so a
+    chain takes as many rounds as its length has binary digits.  Calls that
+    nothing is known of, such as ones that need nothing, have level 0.
     """
-    waiting = cut_lineage(needs.distinct())
-    settled = None
+    def link(needed: Column, links: Column) -> Column:
+        # Only circles grow beyond this.
+        return F.struct(needed.alias("needed"), F.least(links, F.lit(1 << 29)).alias("links"))
+
+    waiting = cut_lineage(needs.distinct().groupBy(*KEY).agg(
+        F.lit(0).alias("level"), F.collect_list(link(F.col("needed"), F.lit(1))).alias("open")))
+    settled = waiting.where("size(open) = 0")
     while True:
-        blocked = waiting.select("conv_id", F.col("call_id").alias("needed")).distinct()
-        ready = cut_lineage(
-            waiting.join(blocked.withColumn("open", F.lit(1)), ["conv_id", "needed"], "left").groupBy(*KEY)
-            .agg(F.count("open").alias("open")).where("open = 0").select(*KEY))
+        others = settled.unionByName(waiting).select(
+            "conv_id", F.col("call_id").alias("needed"), F.col("level").alias("reached"), F.col("open").alias("beyond"))
+        n_open, after = F.coalesce(F.size("beyond"), F.lit(0)), F.get("beyond", F.lit(0))
+        moved = waiting.select(*KEY, "level", F.inline("open")).join(others, ["conv_id", "needed"], "left").select(
+            *KEY, F.greatest("level", F.when(n_open <= 1, F.least(F.col("links") + F.coalesce("reached", F.lit(0)),
+                                                                  F.lit(1 << 29)))).alias("level"),
+            F.when(n_open == 1, link(after["needed"], F.col("links") + after["links"]))
+            .when(n_open > 1, link(F.col("needed"), F.col("links"))).alias("next"))
+        now = cut_lineage(
+            moved.groupBy(*KEY, "next.needed").agg(F.max("level").alias("level"), F.max("next").alias("next"))
+            .groupBy(*KEY).agg(F.max("level").alias("level"), F.collect_list("next").alias("open")))
+        ready = now.where("size(open) = 0")
         if ready.isEmpty():
-            return settled if settled is not None else ready.withColumn("level", F.lit(1))
-        number = 1 if settled is None else number + 1
-        now = ready.withColumn("level", F.lit(number))
-        settled = now if settled is None else settled.unionByName(now)
-        waiting = cut_lineage(waiting.join(ready, KEY, "left_anti"))
+            return settled.select(*KEY, "level")
+        settled, waiting = settled.unionByName(ready), now.where("size(open) > 0")
 
 
 def argument_problems(arguments: Column, tool: Column) -> Column:
@@ -100,25 +109,21 @@ def link_tool_calls(messages: DataFrame, tools: DataFrame) -> DataFrame:
 
     ``messages``: conv_id, turn, role, text, tool_calls (array of id, name and
     arguments as JSON text) and tool_call_id.  ``tools``: name and parameters
-    (JSON Schema text).  Returns ``level`` (0 throughout a conversation whose
-    turns are in order; null for calls in a circle), turns, ``problems``, ``valid`` and ``record``: the
-    linked call as canonical JSON with sorted keys and no blanks.
+    (JSON Schema text).  Returns ``level`` (null for calls in a circle or in need
+    of one), turns, ``problems``, ``valid`` and ``record``: the linked call as
+    canonical JSON with sorted keys and no blanks.
 
-    Sorted by level and turn, the rows of a conversation are in topological
+    Sorted by level, the rows of a conversation are in topological
     order.  Results without a call and calls without a result are rows with a
     problem.  Of repeated identifiers, the earliest call and result count, and
     the repetition is a problem.  Calls and results without conversation or
     identifier cannot be linked; each side is reported under null.
     """
     links = cut_lineage(_calls(messages).join(_results(messages).hint("shuffle_hash"), KEY, "full"))
-    needs = links.select(*KEY, "call", F.explode(F.regexp_extract_all("call.arguments", F.lit(REFERENCE), 1)).alias("needed"))
+    needs = links.select(*KEY, F.explode(F.regexp_extract_all("call.arguments", F.lit(REFERENCE), 1)).alias("needed"))
     # References to calls that do not exist hold up nobody.
-    place = F.struct("call.turn", "call.place")
-    real = cut_lineage(needs.select(*KEY, "needed", place.alias("own")).join(
-        links.where("call is not null").select("conv_id", F.col("call_id").alias("needed"), place.alias("other")),
-        ["conv_id", "needed"]))
-    jumbled = real.where("other >= own").select("conv_id").distinct()
-    waiting = cut_lineage(real.join(jumbled, "conv_id", "left_semi").select(*KEY, "needed"))
+    waiting = cut_lineage(needs.distinct().join(
+        links.where("call is not null").select("conv_id", F.col("call_id").alias("needed")), ["conv_id", "needed"]))
     levels = call_levels(waiting)
     dependent = waiting.select(*KEY).distinct().join(levels, KEY, "left").withColumn("dependent", F.lit(True))
     schemas = tools.groupBy("name").agg(F.min("parameters").alias("parameters")).select(

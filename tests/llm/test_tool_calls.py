@@ -52,3 +52,9 @@ def test_links_orders_and_validates(spark):
 def test_empty_tables(spark):
     messages, tools = spark.createDataFrame([], SCHEMA), spark.createDataFrame([], "name string, parameters string")
     assert link_tool_calls(messages, tools).count() == 0
+
+
+def test_dependent_calls_in_one_message_have_levels(spark):
+    messages = [call(1, 0, ("a", "free", "{}"), ("b", "free", '{"v": "{{a}}"}'))]
+    got = link_tool_calls(spark.createDataFrame(messages, SCHEMA), spark.createDataFrame(TOOLS, "name string, parameters string"))
+    assert {r.call_id: r.level for r in got.collect()} == {"a": 0, "b": 1}
