@@ -1,9 +1,10 @@
 # The chat turns below are made up for the tests.
 import json
+import random
 
 from pyspark.sql import functions as F
 
-from salescope.llm.tool_calls import link_tool_calls
+from salescope.llm.tool_calls import call_levels, link_tool_calls
 
 SCHEMA = "conv_id long, turn long, role string, text string, tool_calls array<struct<id:string,name:string,arguments:string>>, tool_call_id string"
 TOOLS = [("find", json.dumps({"type": "object", "properties": {
@@ -58,3 +59,18 @@ def test_dependent_calls_in_one_message_have_levels(spark):
     messages = [call(1, 0, ("a", "free", "{}"), ("b", "free", '{"v": "{{a}}"}'))]
     got = link_tool_calls(spark.createDataFrame(messages, SCHEMA), spark.createDataFrame(TOOLS, "name string, parameters string"))
     assert {r.call_id: r.level for r in got.collect()} == {"a": 0, "b": 1}
+
+
+def test_levels_of_long_chains_and_random_graphs(spark):
+    rng = random.Random(3)
+    graphs = {0: {i: {i - 1} for i in range(1, 300)}, 1: {1: {2}, 2: {3}, 3: {1}, 4: {3, 0}, 5: {0}}}
+    graphs |= {g: {i: set(rng.choices(range(i), k=rng.randint(1, 3))) for i in range(1, 25)} for g in range(2, 8)}
+    expected = {}
+    for g, needs in graphs.items():
+        levels = {0: 0}
+        for _ in needs:
+            levels |= {i: 1 + max(levels[j] for j in js) for i, js in needs.items() if js <= levels.keys()}
+        expected |= {(g, str(i)): level for i, level in levels.items() if i}
+    rows = [(g, str(i), str(j)) for g, needs in graphs.items() for i, js in needs.items() for j in js]
+    got = call_levels(spark.createDataFrame(rows, "conv_id long, call_id string, needed string")).collect()
+    assert {(r.conv_id, r.call_id): r.level for r in got} == expected and len(got) == len(expected)
