@@ -3,7 +3,8 @@
 E-mail and IP addresses, card and phone numbers in their standard formats are
 found by rule.  They are the seeds of a bootstrap: the words around them induce
 lexical patterns; a pattern is trusted as far as the distinct values it
-surrounds are known ones, and a value as far as its patterns are trusted.
+surrounds are known ones and not of another kind, such as dates, and a value as
+far as its patterns are trusted.  Values of which nothing is known say little.
 Pattern and value scores are worked out in Spark, round by round, until no
 further value is accepted.  This finds identifiers in formats that the rules
 miss, such as a phone number without its country code after "call me on".
@@ -23,8 +24,10 @@ from salescope.llm.texts import documents, flat, slices
 from salescope.sources.worktables import cut_lineage
 
 KINDS = ["email", "ip", "card", "phone"]
+HARMLESS = len(KINDS)    # kind of dates and ranges of years, which speak against a pattern
 LEAST_KNOWN = 5          # distinct known values that a pattern must surround
-PATTERN_CONFIDENCE = 0.8  # share of known values among all that it surrounds
+PATTERN_CONFIDENCE = 0.8  # share of known values among all that it surrounds, weighted
+UNLABELLED_WEIGHT = 0.05  # of a value in no known format, against 1 for one of another kind
 VALUE_CONFIDENCE = 0.9   # chance that at least one of a value's patterns is right
 CONTEXT_CHARS = 60       # how far to look for the two words before a value and the one after
 
@@ -37,6 +40,11 @@ CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 NUMBER_LIKE = re.compile(r"[0-9][\x20().0-9-]*[0-9]")
 ADDRESS_LIKE = re.compile(r"(?<![^\s<>(),;])[^\s<>(),;@]+@[^\s<>(),;@]*[^\s<>(),;@.!?]")
+# IPv6 addresses, and IPv4 ones with hidden parts.
+IP_LIKE = re.compile(r"(?<![\w:.])(?:[0-9A-Fa-f]{0,4}:){2,7}(?:[0-9A-Fa-f]{1,4}|(?<=[0-9A-Fa-f]::))(?!\w)"
+                     r"|(?<![\w.])[0-9]{1,3}(?:\.[0-9]{1,3}){0,2}(?:\.[xX*]{1,3}){1,3}(?!\w)")
+YEAR, MONTH, DAY = "(?:1[0-9]|20)[0-9]{2}", "(?:0?[1-9]|1[0-2])", "(?:0?[1-9]|[12][0-9]|3[01])"
+DATE_LIKE = re.compile(f"{YEAR}([ .-]){MONTH}\\1{DAY}(?: [0-9]{{1,2}})?|{DAY}([ .-]){MONTH}\\2{YEAR}(?: [0-9]{{1,2}})?|{YEAR} ?- ?{YEAR}")
 NOT_DIGIT = re.compile(r"[^0-9]+")
 
 MENTION = pa.struct([("kind", pa.int32()), ("known", pa.bool_()), ("start", pa.int64()), ("end", pa.int64()),
@@ -76,12 +84,18 @@ def standard_spans(text: str) -> list[tuple[int, int, int]]:
 
 
 def _candidates(text: str, known: list[tuple[int, int, int]]) -> Iterator[tuple[int, int, int]]:
-    """Spans that look somewhat like a kind but are in no standard format."""
+    """Spans that look somewhat like a kind but are in no standard format, and
+    harmless ones that look like numbers."""
     taken = sorted((a, b) for _, a, b in known)
     starts = [a for a, _ in taken]
     found = [(0, *m.span()) for m in ADDRESS_LIKE.finditer(text)]
+    found += [(1, *m.span()) for m in IP_LIKE.finditer(text)
+              if (m[0].count(".") == 3 if "." in m[0] else "::" in m[0] or m[0].count(":") == 7)]
     for m in NUMBER_LIKE.finditer(text):
         n = len(NOT_DIGIT.sub("", m[0]))
+        if DATE_LIKE.fullmatch(m[0]):
+            found.append((HARMLESS, *m.span()))
+            continue
         found += [(3, *m.span())] * (7 <= n <= 15) + [(2, *m.span())] * (16 <= n <= 19)
     for kind, a, b in found:
         i = int(np.searchsorted(starts, b)) - 1
@@ -102,7 +116,7 @@ def mentions(docs: DataFrame) -> DataFrame:
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         signs = np.zeros(256, bool)
-        signs[[*b"0123456789@"]] = True
+        signs[[*b"0123456789@:"]] = True
         for batch in slices(batches, "text"):
             data, offsets = flat(batch["text"])
             marked = np.append(0, np.cumsum(signs[data]))[offsets]
@@ -127,15 +141,17 @@ def discovered_values(found: DataFrame) -> DataFrame:
     over distinct values, so one value repeated in many copies counts once.
     """
     edges = cut_lineage(found.groupBy("pattern", "kind", "value").agg(F.max("known").alias("known")))
+    refuted = (F.col("kind") == HARMLESS) | (
+        (F.col("kind") == KINDS.index("card")) & ~F.expr("luhn_check(regexp_replace(value, '[^0-9]', ''))"))
     accepted = None
     size = 0
     while True:
         now = edges if accepted is None else edges.join(accepted.withColumn("accepted", F.lit(True)), ["kind", "value"],
                                                         "left").select(
             "pattern", "kind", "value", (F.col("known") | F.coalesce("accepted", F.lit(False))).alias("known"))
-        # A value of another kind in the same place speaks against the pattern.
+        # A value of another kind in the same place speaks against the pattern, and so does a failed check digit.
         around = now.groupBy("pattern").agg(
-            F.count("*").alias("all"), *[F.count_if((F.col("kind") == k) & F.col("known")).alias(name)
+            F.sum(F.when(F.col("known") | refuted, 1.0).otherwise(UNLABELLED_WEIGHT)).alias("all"), *[F.count_if((F.col("kind") == k) & F.col("known")).alias(name)
                                          for k, name in enumerate(KINDS)])
         trusted = (around.select("pattern", F.explode(F.array(*[
             F.struct(F.lit(k).alias("kind"), (F.col(name) / F.col("all")).alias("confidence"),

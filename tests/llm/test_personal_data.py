@@ -52,3 +52,23 @@ def test_redaction_keeps_the_rest(spark):
     row = spark.sql("""select 'é a@b.org, 10.0.0.1!' text, array(named_struct('kind', 1, 'start', 11L, 'end', 19L),
                        named_struct('kind', 0, 'start', 2L, 'end', 9L)) spans""")
     assert row.select(redacted(F.col("text"), F.col("spans"))).first()[0] == "é <EMAIL>, <IP>!"
+
+
+def test_contexts_in_which_most_values_are_in_other_formats(spark):
+    rows = [(i, f"please call me on +1 (212) 555-01{i:02d} today") for i in range(20)]
+    rows += [(100 + i, f"please call me on 212-555-77{i:02d} today") for i in range(40)]
+    rows += [(200 + i, f"log in from host 10.0.0.{i} now") for i in range(10)]
+    rows += [(300 + i, f"log in from host 2001:db8::{i:x} now") for i in range(20)]
+    rows += [(400 + i, f"we met at +1 (212) 555-02{i:02d} sharp") for i in range(10)]
+    rows += [(500 + i, f"we met at 2021-03-{i:02d} sharp") for i in range(10, 30)] + [(600, "we met at 212-555-7799 sharp")]
+    got = {r.doc_id: r.spans for r in find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert {got[100 + i] for i in range(40)} == {"phone:18:30"}
+    assert {got[300 + i].split(":")[0] for i in range(20)} == {"ip"}
+    assert {got[i] for i in [*range(510, 530), 600]} == {""}
+
+
+def test_failed_check_digits_speak_against_a_context(spark):
+    numbers = [f"41111111111{i:05d}" for i in range(100)]
+    rows = [(i, f"order number {n} shipped") for i, n in enumerate(numbers)]
+    got = find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {numbers[r.doc_id] for r in got if r.spans} == {n for n in numbers if passes_luhn(n)}
