@@ -90,16 +90,17 @@ def letters_of(texts: pa.Array) -> Letters:
 def fit(labelled: DataFrame, training_texts: int = TRAINING_TEXTS) -> LanguageModel | None:
     """Learn from ``text`` and non-null ``lang``; ``None`` without labelled rows.
 
-    About ``training_texts`` whole texts per language are used, chosen by a
-    hash of the text, so that the fit costs the same for any corpus size.
+    About ``training_texts`` different whole texts per language are used, chosen
+    by a hash of the text, so that the fit costs the same for any corpus size.
     """
     labelled = labelled.select(F.col("text").cast("string"), F.col("lang").cast("string")).where(
         "text is not null and lang is not null")
-    sizes = {r.lang: r.n for r in labelled.groupBy("lang").agg(F.count("*").alias("n")).collect()}
+    sizes = {r.lang: r.n for r in labelled.groupBy("lang").agg(
+        F.approx_count_distinct(F.xxhash64("text")).alias("n")).collect()}
     if not sizes:
         return None
     share = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, training_texts / n))])
-    sample = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < F.element_at(share, F.col("lang")) * (1 << 20))
+    sample = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < F.element_at(share, F.col("lang")) * (1 << 20)).distinct()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
