@@ -13,7 +13,6 @@ from __future__ import annotations
 
 import hashlib
 import os
-import re
 import uuid
 from collections.abc import Iterator
 from functools import cache
@@ -32,7 +31,6 @@ BYTE_TOKENIZER = "byte_bpe_50k.json"
 PIECE_TOKENIZER = "piece_bpe_32k.model"
 SLICE_BYTES = 16 << 20     # text whose repeated stretches are found together
 ENCODE_STRETCHES = 20_000  # stretches handed to the tokenizers at once
-JOINED_TO_SPACE = re.compile(rb"[^\s] ")
 SCHEMA = ("doc_id long, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, "
           "links array<struct<a:int,b:int,times:int>>")
 
@@ -42,7 +40,7 @@ class Tokenizers(NamedTuple):
     b: object              # SentencePiece model
     bytes_a: list[bytes]   # what each token stands for
     bytes_b: list[bytes]
-    splits: bool           # no token holds a space after another character
+    splits: bool           # texts can be taken apart into stretches
 
 
 class Aligned(NamedTuple):
@@ -79,7 +77,11 @@ def _loaded(definition: str, model: bytes) -> Tokenizers:
     bytes_a = [bytes(alphabet.get(sign, 63) for sign in a.id_to_token(i) or "") for i in range(size)]
     bytes_b = [bytes([int(b.id_to_piece(i)[3:5], 16)]) if b.is_byte(i) else
                b.id_to_piece(i).replace("▁", " ").encode() for i in range(b.get_piece_size())]
-    return Tokenizers(a, b, bytes_a, bytes_b, not any(map(JOINED_TO_SPACE.search, bytes_a + bytes_b)))
+    # No text is taken apart where some token could lie across the cut.
+    spelt = [token + b"." for token in bytes_a + bytes_b]
+    offsets = np.append(0, np.cumsum([len(token) for token in spelt]))
+    uncut = stretches(np.frombuffer(b"".join(spelt), np.uint8), offsets).size == len(spelt)
+    return Tokenizers(a, b, bytes_a, bytes_b, uncut)
 
 
 def stretches(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
