@@ -15,7 +15,6 @@ import hashlib
 import os
 import uuid
 from collections.abc import Iterator
-from functools import cache
 from typing import NamedTuple
 
 import numpy as np
@@ -61,8 +60,7 @@ def _byte_alphabet() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(rest)}
 
 
-@cache
-def _loaded(definition: str, model: bytes) -> Tokenizers:
+def load(definition: str, model: bytes) -> Tokenizers:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs one task per core
     from sentencepiece import SentencePieceProcessor
     from tokenizers import Tokenizer
@@ -204,7 +202,7 @@ def align_tokens(docs: DataFrame, byte_tokenizer: str, piece_model: str) -> Data
         model = file.read()
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizers = _loaded(definition, model)
+        tokenizers = load(definition, model)
         for batch in slices(batches, "text", SLICE_BYTES):
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], *_align_batch(batch["text"], tokenizers)],

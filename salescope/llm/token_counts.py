@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
-from functools import cache
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -26,16 +26,20 @@ SLICE_BYTES = 16 << 20   # text whose repeated words are found together
 ENCODE_BYTES = 1 << 20   # text handed to the tokenizer at once
 
 
-@cache
-def _loaded(definition: str):
-    """The tokenizer of a JSON definition, kept for later tasks of the worker."""
+class Counter(NamedTuple):
+    tokenizer: object
+    splits: bool  # white space has no tokens, so texts can be split there
+
+
+def load(definition: str) -> Counter:
+    """The tokenizer of a JSON definition."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs one task per core
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    return tokenizer, not len(tokenizer.encode(" \t\n\x0b\x0c\r", add_special_tokens=False))
+    return Counter(tokenizer, not len(tokenizer.encode(" \t\n\x0b\x0c\r", add_special_tokens=False)))
 
 
 def _lengths(tokenizer, texts: pa.Array) -> np.ndarray:
@@ -48,18 +52,17 @@ def _lengths(tokenizer, texts: pa.Array) -> np.ndarray:
     return np.concatenate(counts)
 
 
-def token_counts(data: np.ndarray, offsets: np.ndarray, definition: str) -> np.ndarray:
+def token_counts(data: np.ndarray, offsets: np.ndarray, counter: Counter) -> np.ndarray:
     """Tokens of each of the texts that lie one after the other in ``data``."""
-    tokenizer, splits = _loaded(definition)
-    if not splits:
-        return _lengths(tokenizer, pa.LargeBinaryArray.from_buffers(
+    if not counter.splits:
+        return _lengths(counter.tokenizer, pa.LargeBinaryArray.from_buffers(
             pa.large_binary(), offsets.size - 1, [None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(data)]))
     found = words(data, offsets)
     # A word goes on to the next one's start; the white space between has no tokens.
     edges = np.append(found.start, data.size).astype(np.int64)
     pieces = pa.LargeBinaryArray.from_buffers(
         pa.large_binary(), found.start.size, [None, pa.py_buffer(edges), pa.py_buffer(data)]).dictionary_encode()
-    counts = _lengths(tokenizer, pieces.dictionary)[pieces.indices.to_numpy()]
+    counts = _lengths(counter.tokenizer, pieces.dictionary)[pieces.indices.to_numpy()]
     return np.bincount(found.doc, counts, offsets.size - 1).astype(np.int64)
 
 
@@ -77,9 +80,10 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, most_tokens: int = MOST_T
         definition = file.read()
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counter = load(definition)
         for batch in slices(batches, "text", SLICE_BYTES):
             data, offsets = flat(batch["text"])
-            counts = token_counts(data, offsets, definition)
+            counts = token_counts(data, offsets, counter)
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], pa.array(np.diff(offsets)), pa.array(counts), pa.array(counts > most_tokens)],
                 ["doc_id", "n_bytes", "n_tokens", "over_limit"])

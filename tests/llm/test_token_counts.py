@@ -36,4 +36,4 @@ def test_counts_equal_whole_encoding(spark, monkeypatch, name):
 def test_no_rows(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], token_counts.WORD_TOKENIZER)
     assert token_counts.count_tokens(spark.createDataFrame([], SCHEMA), path).collect() == []
-    assert token_counts.token_counts(np.zeros(0, np.uint8), np.zeros(1, np.int64), open(path).read()).size == 0
+    assert token_counts.token_counts(np.zeros(0, np.uint8), np.zeros(1, np.int64), token_counts.load(open(path).read())).size == 0
