@@ -15,6 +15,7 @@ import hashlib
 import os
 import uuid
 from collections.abc import Iterator
+from itertools import accumulate, chain
 from typing import NamedTuple
 
 import numpy as np
@@ -39,17 +40,16 @@ class Tokenizers(NamedTuple):
     b: object              # SentencePiece model
     bytes_a: list[bytes]   # what each token stands for
     bytes_b: list[bytes]
+    written: list[str]     # every id with each of the signs that can follow it
     splits: bool           # texts can be taken apart into stretches
 
 
 class Aligned(NamedTuple):
-    """The distinct stretches of a batch; links of all follow one another."""
-    right: np.ndarray      # whether both tokenizers give back the text
-    sizes: np.ndarray      # tokens of A, tokens of B, groups
+    """Distinct stretches; all but ``right`` leaves out those that are not."""
+    right: np.ndarray   # whether both tokenizers' tokens spell the stretch
+    sizes: np.ndarray   # tokens of A, tokens of B, groups, links
     groups: list[str]
-    n_links: np.ndarray
-    first_link: np.ndarray
-    links: np.ndarray      # id of A in the upper half, id of B in the lower
+    links: np.ndarray   # of all stretches; id of A in the upper half, id of B in the lower
 
 
 def _byte_alphabet() -> dict[str, int]:
@@ -79,7 +79,8 @@ def load(definition: str, model: bytes) -> Tokenizers:
     spelt = [token + b"." for token in bytes_a + bytes_b]
     offsets = np.append(0, np.cumsum([len(token) for token in spelt]))
     uncut = stretches(np.frombuffer(b"".join(spelt), np.uint8), offsets).size == len(spelt)
-    return Tokenizers(a, b, bytes_a, bytes_b, uncut)
+    written = [f"{i}{sign}" for i in range(max(len(bytes_a), len(bytes_b))) for sign in ",|;\n"]
+    return Tokenizers(a, b, bytes_a, bytes_b, written, uncut)
 
 
 def stretches(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -98,58 +99,53 @@ def stretches(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.flatnonzero(begins)
 
 
-def _byte_ends(ids: list[int], ends: list[int], plain: bool, decoded: list[bytes]) -> list[int]:
-    """Byte positions at which tokens end, from their spans or their bytes."""
+def _byte_ends(ids: list[int], spans: list[tuple[int, int]], shift: int, plain: bool, decoded: list[bytes]) -> list[int]:
+    """Where tokens end: by their spans, or beyond ASCII by the bytes they stand for."""
     if plain:
-        return ends
-    at, found = 0, []
-    for i in ids:
-        at += len(decoded[i])
-        found.append(at)
-    return found
-
-
-def align(ids_a: list[int], ends_a: list[int], ids_b: list[int], ends_b: list[int]) -> tuple[str, int, list[int]]:
-    """Groups as text, their number, and the links of tokens that cover the same bytes."""
-    i = j = first_a = first_b = 0
-    groups, links = [], []
-    while i < len(ids_a):
-        links.append(ids_a[i] << 32 | ids_b[j])
-        a, b = ends_a[i], ends_b[j]
-        i += a <= b
-        j += b <= a
-        if a == b:
-            groups.append(",".join(map(str, ids_a[first_a:i])) + "|" + ",".join(map(str, ids_b[first_b:j])))
-            first_a, first_b = i, j
-    return ";".join(groups), len(groups), links
+        return [end + shift for _, end in spans]
+    return list(accumulate([len(decoded[i]) for i in ids]))
+
+
+def _align(raw: list[bytes], tokenizers: Tokenizers) -> Aligned:
+    """Align every stretch; each begins with a space, which the second tokenizer adds itself."""
+    plain = [text.decode("utf-8", "replace") for text in raw]
+    of_a = tokenizers.a.encode_batch(plain, add_special_tokens=False)
+    of_b = tokenizers.b.encode([text[1:] for text in plain], num_threads=1, return_type="offset_mapping")
+    right, sizes, ids_a, ids_b, ends_a, ends_b = [], [], [], [], [], []
+    for text, a, b in zip(raw, of_a, of_b):
+        own_a, own_b = a.ids, b["ids"]
+        right.append(b"".join([tokenizers.bytes_a[i] for i in own_a]) == text
+                     == b"".join([tokenizers.bytes_b[i] for i in own_b]))
+        if right[-1]:
+            sizes.append((len(text), len(own_a), len(own_b)))
+            ids_a += own_a
+            ids_b += own_b
+            ends_a += _byte_ends(own_a, a.offsets, 0, text.isascii(), tokenizers.bytes_a)
+            ends_b += _byte_ends(own_b, b["offsets"], 1, text.isascii(), tokenizers.bytes_b)
+    # From here on all stretches are one text.
+    length, n_a, n_b = np.array(sizes, np.int64).reshape(-1, 3).T
+    upto = np.cumsum(length)
+    ids_a, ids_b = np.array(ids_a, np.int64), np.array(ids_b, np.int64)
+    ends_a = np.array(ends_a, np.int64) + np.repeat(upto - length, n_a)
+    ends_b = np.array(ends_b, np.int64) + np.repeat(upto - length, n_b)
+    # Between neighbouring ends of either tokenizer lies one token of each: a link.
+    ends, common = np.union1d(ends_a, ends_b), np.intersect1d(ends_a, ends_b)
+    links = ids_a[np.searchsorted(ends_a, ends)] << 32 | ids_b[np.searchsorted(ends_b, ends)]
+    n_links, n_groups = (np.diff(np.searchsorted(found, upto, "right"), prepend=0) for found in (ends, common))
+    # Ids with the sign after each, the tokens of A first in every group.
+    groups = np.concatenate([2 * np.searchsorted(common, ends_a), 2 * np.searchsorted(common, ends_b) + 1])
+    last_a, last_b = np.isin(ends_a, common), np.isin(ends_b, common)
+    signs = np.concatenate([last_a * 1, last_b * 2 + np.isin(ends_b, upto)])
+    written = (4 * np.concatenate([ids_a, ids_b]) + signs)[np.argsort(groups, kind="stable")]
+    lines = "".join([tokenizers.written[i] for i in written.tolist()]).split("\n")[:-1]
+    return Aligned(np.array(right, bool), np.column_stack([n_a, n_b, n_groups, n_links]), lines, links)
 
 
 def _aligned(texts: pa.Array, tokenizers: Tokenizers) -> Aligned:
-    """Align every text; each begins with a space, which the second tokenizer adds itself."""
-    right, sizes, groups, links, n_links = [], [], [], [], []
-    for begin in range(0, len(texts), ENCODE_STRETCHES):
-        raw = texts.slice(begin, ENCODE_STRETCHES).to_pylist()
-        plain = [text.decode("utf-8", "replace") for text in raw]
-        of_a = tokenizers.a.encode_batch(plain, add_special_tokens=False)
-        of_b = tokenizers.b.encode([text[1:] for text in plain], num_threads=1, return_type="offset_mapping")
-        for text, a, b in zip(raw, of_a, of_b):
-            ids_a, ids_b = a.ids, b["ids"]
-            same = (b"".join([tokenizers.bytes_a[i] for i in ids_a]) == text
-                    == b"".join([tokenizers.bytes_b[i] for i in ids_b]))
-            right.append(same)
-            if not same:
-                ids_a, ids_b = [], []
-            ascii_only = text.isascii()
-            shown, n_groups, found = align(
-                ids_a, _byte_ends(ids_a, [end for _, end in a.offsets], ascii_only, tokenizers.bytes_a),
-                ids_b, _byte_ends(ids_b, [end + 1 for _, end in b["offsets"]], ascii_only, tokenizers.bytes_b))
-            sizes.append((len(ids_a), len(ids_b), n_groups))
-            groups.append(shown)
-            links += found
-            n_links.append(len(found))
-    n_links = np.array(n_links, np.int64)
-    return Aligned(np.array(right, bool), np.array(sizes, np.int64).reshape(-1, 3), groups, n_links,
-                   np.cumsum(n_links) - n_links, np.array(links, np.int64))
+    parts = [_align(texts.slice(begin, ENCODE_STRETCHES).to_pylist(), tokenizers)
+             for begin in range(0, max(1, len(texts)), ENCODE_STRETCHES)]
+    right, sizes, groups, links = zip(*parts)
+    return Aligned(np.concatenate(right), np.concatenate(sizes), list(chain.from_iterable(groups)), np.concatenate(links))
 
 
 def _align_batch(texts: pa.Array, tokenizers: Tokenizers) -> list[pa.Array]:
@@ -162,19 +158,21 @@ def _align_batch(texts: pa.Array, tokenizers: Tokenizers) -> list[pa.Array]:
     begins = np.append(stretches(data, filled) if tokenizers.splits and data.size else filled[:-1], data.size)
     coded = pa.LargeBinaryArray.from_buffers(
         pa.large_binary(), begins.size - 1, [None, pa.py_buffer(begins), pa.py_buffer(data)]).dictionary_encode()
-    known, place = _aligned(coded.dictionary, tokenizers), coded.indices.to_numpy()
+    known = _aligned(coded.dictionary, tokenizers)
+    place = np.where(known.right, np.cumsum(known.right) - 1, -1)[coded.indices.to_numpy()]
+    first_link = np.cumsum(known.sizes[:, 3]) - known.sizes[:, 3]
     counts, hashes, links, times = np.zeros((sizes.size, 4), np.int64), [""] * sizes.size, [], []
     n_distinct = np.zeros(sizes.size + 1, np.int64)
     edges = np.searchsorted(begins, offsets)
     for doc in range(sizes.size):
         own = place[edges[doc]:edges[doc + 1]]
-        if not own.size or not known.right[own].all():
+        if not own.size or own.min() < 0:
             continue
-        many = known.n_links[own]
+        many = known.sizes[own, 3]
         upto = np.cumsum(many)
-        at = np.repeat(known.first_link[own] - upto + many, many) + np.arange(upto[-1])
+        at = np.repeat(first_link[own] - upto + many, many) + np.arange(upto[-1])
         found, repeats = np.unique(known.links[at], return_counts=True)
-        counts[doc] = *known.sizes[own].sum(0), upto[-1]
+        counts[doc] = known.sizes[own].sum(0)
         hashes[doc] = hashlib.sha256(";".join([known.groups[i] for i in own.tolist()]).encode()).hexdigest()
         links.append(found)
         times.append(repeats)
