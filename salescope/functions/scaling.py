@@ -22,7 +22,7 @@ def minmax_scale(df: DataFrame, cols: list[str], lo: float = 0.0, hi: float = 1.
     for c in cols:
         low, high = stats[f"min_{c}"], stats[f"max_{c}"]
         span = high - low
-        scaled = F.when(span > 0, F.lit(lo) + F.lit(hi - lo) * (F.col(c).cast("double") - low) / span) \
+        scaled = F.when(span > 0, F.lit(lo) + F.lit(hi - lo) * ((F.col(c).cast("double") - low) / span)) \
             .otherwise(F.when(F.col(c).isNotNull(), F.lit(float(lo))))
         out = out.withColumn(f"{c}{suffix}", scaled)
     return out

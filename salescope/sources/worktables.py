@@ -94,6 +94,34 @@ def input_fingerprint(*frames: DataFrame) -> str:
     return digest.hexdigest()[:16]
 
 
+def model_folder(data: DataFrame, name: str, *settings) -> str | None:
+    """Where a model learned from ``data`` with these settings is kept."""
+    base = work_dir(data.sparkSession)
+    if base is None:
+        return None
+    return f"{base}/{name}/{input_fingerprint(data)}-{hashlib.sha1(repr(settings).encode()).hexdigest()[:10]}"
+
+
+def tables_once(spark: SparkSession, folder: str | None, fit) -> list[DataFrame]:
+    """The tables that ``fit()`` returns, fitted once per folder.
+
+    They are committed one after the other and fitted again unless all are there.
+    """
+    if folder is None:
+        return [cut_lineage(table) for table in fit()]
+    done = committed_attempt(spark, f"{folder}/last")
+    if done is None:
+        *first, last = fit()
+        for number, table in enumerate(first):
+            write_once(table, f"{folder}/{number}")
+        done = write_once(last, f"{folder}/last")
+    folders, number = [], 0
+    while path := committed_attempt(spark, f"{folder}/{number}"):
+        folders.append(path)
+        number += 1
+    return [spark.read.parquet(path) for path in [*folders, done]]
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise a table a job reads several times.
 

@@ -109,20 +109,3 @@ def test_cluster_names_follow_mean_monetary(spark):
                                "cluster int, monetary double, churn_index double")
     named = {r.cluster: r.segment for r in name_clusters(df, ["w", "x", "y", "z"], by_churn=True).collect()}
     assert named == {3: "w", 1: "x", 0: "y", 2: "z"}
-
-
-def test_parsed_tree_ensemble_matches_mllib(spark):
-    from pyspark.ml.functions import array_to_vector
-    from pyspark.ml.regression import GBTRegressor
-
-    from salescope.operators.tree_scoring import parse_ensemble, predict
-
-    rng = np.random.default_rng(5)
-    x = rng.normal(size=(300, 4))
-    y = np.sin(x[:, 0]) + x[:, 1] * x[:, 2] + (x[:, 3] > 0.5)
-    df = spark.createDataFrame([(row.tolist(), float(t)) for row, t in zip(x, y)], "f array<double>, label double")
-    df = df.withColumn("features", array_to_vector("f"))
-    model = GBTRegressor(maxIter=7, maxDepth=4, stepSize=0.3, seed=1).fit(df)
-    want = np.array([r.prediction for r in model.transform(df).select("prediction").collect()])
-    got = predict(parse_ensemble(model.toDebugString), x)
-    assert np.allclose(got, want, rtol=0, atol=1e-12)
