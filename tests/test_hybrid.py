@@ -52,7 +52,7 @@ def test_leaf_effects_equal_boosting_on_the_dense_grid(spark):
     cells = cells_of(spark, matrix)
     rows = spark.createDataFrame([(f"r{i}",) for i in range(len(matrix))], "row string")
     codes = encode_rows(rows, cells, "row", "col", leading_directions(cells, "row", "col", width=4), 4).cache()
-    trees = row_trees.fit_trees(codes, rounds=3, depth=2, rate=0.5, least_rows=5)
+    trees = row_trees.fit_trees(row_trees.sampled_codes(codes, "row"), rounds=3, depth=2, rate=0.5, least_rows=5)
     leaves = codes.withColumn("leaves", row_trees.leaves_of(trees)).cache()
     columns = spark.range(matrix.shape[1] + 1).select(F.col("id").alias("col"))  # the last is bought by nobody
     effects = np.array([r.col_features for r in row_trees.column_effects(
@@ -104,3 +104,18 @@ def test_lists_of_both_directions_keep_their_laws(spark, sf0001):
         if key == "client_id":
             assert lists.keys() == clients
     assert {(r.client_id, r["rank"], r.product_id) for r in raw} == {(r.client_id, r["rank"], r.product_id) for r in scaled}
+
+
+def test_grid_lists_follow_purchases(spark, sf0001):
+    from salescope.plans import trees
+
+    lines = load_clean_lines(spark, sf0001)
+    rows = trees.run_grid_recommendations(spark, sf0001).collect()
+    lists = {}
+    for r in rows:
+        lists.setdefault(r.client_id, []).append(r)
+    assert lists.keys() == {r.client_id for r in lines.where("client_id is not null").select("client_id").distinct().collect()}
+    for shown in lists.values():
+        assert sorted(r.position for r in shown) == list(range(1, 11)) and len({r.product_id for r in shown}) == 10
+    assert len({frozenset(r.product_id for r in shown) for shown in lists.values()}) > 1
+    assert len({r.mean_recall for r in rows}) == 1 and 0 <= rows[0].mean_recall <= 1
