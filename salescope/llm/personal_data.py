@@ -4,7 +4,9 @@ E-mail and IP addresses, card and phone numbers in their standard formats are
 found by rule.  They are the seeds of a bootstrap: the words around them induce
 lexical patterns; a pattern is trusted as far as the distinct values it
 surrounds are known ones and not of another kind, such as dates, and a value as
-far as its patterns are trusted.  Values of which nothing is known say little.
+far as its best pattern is trusted.  Values of which nothing is known say little.
+A number must also be written like known ones: its groups of digits are the last
+groups of several phone numbers, so order numbers in a phone number's place stay.
 Pattern and value scores are worked out in Spark, round by round, until no
 further value is accepted.  This finds identifiers in formats that the rules
 miss, such as a phone number without its country code after "call me on".
@@ -26,9 +28,8 @@ from salescope.sources.worktables import cut_lineage
 KINDS = ["email", "ip", "card", "phone"]
 HARMLESS = len(KINDS)    # kind of dates and ranges of years, which speak against a pattern
 LEAST_KNOWN = 5          # distinct known values that a pattern must surround
-PATTERN_CONFIDENCE = 0.8  # share of known values among all that it surrounds, weighted
+PATTERN_CONFIDENCE = 0.85  # share of known values among all that it surrounds, weighted
 UNLABELLED_WEIGHT = 0.05  # of a value in no known format, against 1 for one of another kind
-VALUE_CONFIDENCE = 0.9   # chance that at least one of a value's patterns is right
 CONTEXT_CHARS = 60       # how far to look for the two words before a value and the one after
 
 LOCAL_PART = "".join(map(chr, range(48, 58))) + "".join(map(chr, range(65, 91))) + "".join(
@@ -143,6 +144,15 @@ def discovered_values(found: DataFrame) -> DataFrame:
     edges = cut_lineage(found.groupBy("pattern", "kind", "value").agg(F.max("known").alias("known")))
     refuted = (F.col("kind") == HARMLESS) | (
         (F.col("kind") == KINDS.index("card")) & ~F.expr("luhn_check(regexp_replace(value, '[^0-9]', ''))"))
+    groups = F.transform(F.regexp_extract_all("value", F.lit("[0-9]+"), F.lit(0)), F.length)
+    phone = F.col("kind") == KINDS.index("phone")
+    written = edges.where(phone).select("value", "known", groups.alias("groups")).distinct()
+    usual = (written.where("known").select("value", F.explode(F.transform(
+                F.sequence(F.lit(1), F.size("groups")), lambda i: F.slice("groups", i, F.size("groups")))).alias("groups"))
+             .distinct().groupBy("groups").count().where(f"count >= {LEAST_KNOWN}"))
+    strange = cut_lineage(written.where("not known").join(usual, "groups", "left_anti").select(
+        F.lit(KINDS.index("phone")).alias("kind"), "value"))
+    open_edges = cut_lineage(edges.where("not known").join(strange, ["kind", "value"], "left_anti"))
     accepted = None
     size = 0
     while True:
@@ -157,9 +167,7 @@ def discovered_values(found: DataFrame) -> DataFrame:
             F.struct(F.lit(k).alias("kind"), (F.col(name) / F.col("all")).alias("confidence"),
                      F.col(name).alias("support")) for k, name in enumerate(KINDS)])).alias("p"))
             .select("pattern", "p.*").where(f"support >= {LEAST_KNOWN} and confidence >= {PATTERN_CONFIDENCE}"))
-        doubt = F.exp(F.sum(F.log(F.greatest(1 - F.col("confidence"), F.lit(1e-3)))))
-        accepted = cut_lineage(edges.where("not known").join(trusted, ["pattern", "kind"]).groupBy("kind", "value")
-                               .agg(doubt.alias("doubt")).where(f"doubt <= {1 - VALUE_CONFIDENCE}").select("kind", "value"))
+        accepted = cut_lineage(open_edges.join(trusted, ["pattern", "kind"]).select("kind", "value").distinct())
         before, size = size, accepted.count()
         if size <= before:
             return accepted

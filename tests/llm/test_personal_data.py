@@ -72,3 +72,12 @@ def test_failed_check_digits_speak_against_a_context(spark):
     rows = [(i, f"order number {n} shipped") for i, n in enumerate(numbers)]
     got = find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert {numbers[r.doc_id] for r in got if r.spans} == {n for n in numbers if passes_luhn(n)}
+
+
+def test_order_numbers_in_a_phone_numbers_place_stay(spark):
+    rows = [(i, f"please note the number +1 (212) 555-01{i:02d} today") for i in range(60)]
+    rows += [(100 + i, f"please note the number {4482000 + 37 * i} today") for i in range(200)]
+    rows += [(400, "please note the number 212-555-7799 today")]
+    got = {r.doc_id: r.spans for r in find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert {got[100 + i] for i in range(200)} == {""}
+    assert all(got[i] for i in range(60)) and got[400] == "phone:23:35"
