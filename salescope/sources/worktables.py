@@ -10,6 +10,7 @@ to it, so nothing is ever deleted or overwritten.
 from __future__ import annotations
 
 import hashlib
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +30,15 @@ def work_dir(spark: SparkSession) -> str | None:
     return None
 
 
+def shared_folder(spark: SparkSession) -> str:
+    """The work folder; a session in one process may do with a temporary one."""
+    if folder := work_dir(spark):
+        return folder
+    if spark.sparkContext.master.split("[")[0] != "local":
+        raise ValueError(f"set {WORK_DIR_CONF} or spark.checkpoint.dir to a folder that all executors share")
+    return tempfile.mkdtemp(prefix="salescope-")
+
+
 def _fs_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
