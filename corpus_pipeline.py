@@ -6,12 +6,11 @@ mixed to their target weights.  Each stage takes all documents that the stage
 before it kept.  Stages return the columns of ``documents``; the last one adds
 ``copy``, as it repeats documents.
 
-Rows without a doc_id pass every filter, since nothing can be said of them.
+Every row is judged for itself, with or without a doc_id of its own.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +23,7 @@ from salescope.llm.personal_data import find_personal_data, redacted
 from salescope.llm.simhash import near_duplicate_groups
 from salescope.llm.texts import documents
 from salescope.operators.joins import broadcast_if_small
-from salescope.sources.worktables import cut_lineage, work_dir
+from salescope.sources.worktables import cut_lineage, shared_folder
 
 
 def identified(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -32,37 +31,52 @@ def identified(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
     return keep_identified(docs, fit_outside_held_out(docs))
 
 
+ROW = "_row_number"
+
+
+def _numbered(docs: DataFrame) -> DataFrame:
+    """Documents with a row number, which tells rows apart that have no
+    id or the same one."""
+    return docs.withColumn(ROW, F.monotonically_increasing_id())
+
+
+def _by_row(numbered: DataFrame) -> DataFrame:
+    """The rows with their number in place of the id."""
+    return numbered.withColumn("doc_id", F.col(ROW))
+
+
 def one_per_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Of each group of near-duplicates, the document with the smallest id;
-    of repeated rows, one."""
-    copies = near_duplicate_groups(docs).where("doc_id <> component_id").select(F.col("doc_id").alias("row_key"))
-    keyed = docs.withColumn("row_key", F.coalesce("doc_id", -1 - F.monotonically_increasing_id()))
-    return keyed.join(copies, "row_key", "left_anti").dropDuplicates(["row_key"]).select(*docs.columns)
+    """Of each group of near-duplicates, repeated rows among them, the first row."""
+    numbered = _numbered(docs)
+    copies = cut_lineage(near_duplicate_groups(_by_row(numbered)).where("doc_id <> component_id")
+                         .select(F.col("doc_id").alias(ROW)))
+    return numbered.join(broadcast_if_small(copies, copies.count()), ROW, "left_anti").select(*docs.columns)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that hold no benchmark item."""
     items = spark.read.parquet(f"{tables_dir.rstrip('/')}/benchmark.parquet")
-    found = cut_lineage(find_contained(docs, items).select("doc_id").distinct())
-    return docs.join(broadcast_if_small(found, found.count()), "doc_id", "left_anti").select(*docs.columns)
+    numbered = _numbered(docs)
+    found = cut_lineage(find_contained(_by_row(numbered), items).select(F.col("doc_id").alias(ROW)).distinct())
+    return numbered.join(broadcast_if_small(found, found.count()), ROW, "left_anti").select(*docs.columns)
 
 
 def masked(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents with personal data replaced by its kind."""
-    found = cut_lineage(find_personal_data(docs).where("spans <> ''")
-                        .select(F.col("doc_id").alias("of"), "text_hash", "span_list").distinct())
-    joined = docs.join(broadcast_if_small(found, found.count()),
-                       docs["doc_id"].eqNullSafe(found["of"]) & (F.xxhash64(docs["text"]) == found["text_hash"]), "left")
-    text = F.when(found["of"].isNull() & found["span_list"].isNull(), docs["text"]).otherwise(
-        redacted(docs["text"], found["span_list"]))
+    numbered = _numbered(docs)
+    found = cut_lineage(find_personal_data(_by_row(numbered)).where("spans <> ''")
+                        .select(F.col("doc_id").alias(ROW), "span_list"))
+    joined = numbered.join(broadcast_if_small(found, found.count()), ROW, "left")
+    text = F.when(found["span_list"].isNull(), docs["text"]).otherwise(redacted(docs["text"], found["span_list"]))
     changed = {"text": text, "n_chars": F.coalesce(F.length(text).cast("long"), docs["n_chars"])}
     return joined.select(*[changed.get(name, docs[name]).alias(name) for name in docs.columns])
 
 
 def mixed(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents as often as the mix takes them, numbered by ``copy``."""
-    taken = cut_lineage(mix(docs).groupBy(F.col("doc_id").alias("of")).agg(F.max("copies").alias("copies")).where("copies > 0"))
-    joined = docs.join(broadcast_if_small(taken, taken.count()), docs["doc_id"].eqNullSafe(taken["of"]))
+    numbered = _numbered(docs)
+    taken = cut_lineage(mix(_by_row(numbered)).where("copies > 0").select(F.col("doc_id").alias(ROW), "copies"))
+    joined = numbered.join(broadcast_if_small(taken, taken.count()), ROW)
     return joined.select(*[docs[name] for name in docs.columns if name != "copy"],
                          F.explode(F.sequence(F.lit(1), taken["copies"].cast("int"))).alias("copy"))
 
@@ -78,7 +92,7 @@ STAGES = [
 
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Apply all stages; each writes its result for the next to read."""
-    folder = f"{work_dir(spark) or tempfile.mkdtemp()}/corpus-{uuid.uuid4().hex}"
+    folder = f"{shared_folder(spark)}/corpus-{uuid.uuid4().hex}"
     docs = documents(spark, tables_dir)
     for name, stage in STAGES:
         stage(spark, docs, tables_dir).write.parquet(f"{folder}/{name}")

@@ -89,7 +89,7 @@ def mix(docs: DataFrame, seed: int = SEED) -> DataFrame:
     Null is a source like any other.  Repeated rows are mixed row by row.
     """
     sized = cut_lineage(docs.select(
-        F.col("doc_id").cast("long"), F.col("source").cast("string"),
+        F.col("doc_id").cast("long"), F.col("source").cast("string"), F.xxhash64(F.col("text").cast("string")).alias("text_hash"),
         F.coalesce(F.regexp_count(F.col("text").cast("string"), F.lit(WORD)), F.lit(0)).cast("long").alias("size")))
     per_source = cut_lineage(sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("n")))
     blocks = max(1, -(-(per_source.agg(F.sum("n")).first()[0] or 0) // BLOCK_DOCUMENTS))
@@ -99,7 +99,7 @@ def mix(docs: DataFrame, seed: int = SEED) -> DataFrame:
     open_rows = (sized.join(known, sized["source"].eqNullSafe(known["of"])).drop("of")
                  .withColumn("whole", F.floor(rate + NEARLY))
                  .withColumn("share", F.greatest(rate - F.col("whole"), F.lit(0.0)))
-                 .withColumn("draw", F.xxhash64(F.lit(seed), "doc_id"))
+                 .withColumn("draw", F.xxhash64(F.lit(seed), "doc_id", "text_hash"))
                  .withColumn("block", F.pmod("draw", F.lit(blocks))))
     fraction = f"share > {NEARLY} and share < {1 - NEARLY}"
     settled = open_rows.where(f"not ({fraction})")
@@ -108,7 +108,7 @@ def mix(docs: DataFrame, seed: int = SEED) -> DataFrame:
         rounded = cut_lineage(open_rows.groupBy("source", "block").applyInArrow(_round_group(seed), open_rows.schema))
         if blocks == 1:
             # One document per source is left: in or out at its odds.
-            luck = F.pmod(F.xxhash64(F.lit(seed + 1), "doc_id"), F.lit(1 << 30)) / (1 << 30)
+            luck = F.pmod(F.xxhash64(F.lit(seed + 1), "doc_id", "text_hash"), F.lit(1 << 30)) / (1 << 30)
             settled = settled.unionByName(rounded.withColumn("share", F.when(
                 F.expr(fraction), (luck < F.col("share")).cast("double")).otherwise(F.col("share"))))
             break

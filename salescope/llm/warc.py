@@ -18,7 +18,6 @@ import gzip
 import hashlib
 import io
 import json
-import tempfile
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -31,7 +30,7 @@ from pyspark.sql.datasource import (
     DataSource, DataSourceArrowWriter, DataSourceReader, EqualTo, Filter, In, InputPartition, WriterCommitMessage,
 )
 
-from salescope.sources.worktables import work_dir
+from salescope.sources.worktables import shared_folder
 
 SCHEMA = ("record_id string, record_type string, target_uri string, payload_digest string, payload_bytes long, "
           "refers_to string, payload binary")
@@ -123,7 +122,7 @@ class WarcWriter(DataSourceArrowWriter):
     def commit(self, messages: list[Written | None]) -> None:
         store, root = FileSystem.from_uri(self.path)
         names = sorted(name for message in messages if message for name in message.files)
-        with store.open_output_stream(f"{root}/{COMMITTED}") as out:
+        with store.open_output_stream(f"{root}/{COMMITTED}-{uuid.uuid4().hex}") as out:
             out.write(json.dumps(names).encode())
 
 
@@ -142,13 +141,16 @@ class WarcReader(DataSourceReader):
                 yield each
 
     def partitions(self) -> list[ArchiveFile]:
-        """Committed files, or every ``.warc`` file of an archive from elsewhere."""
+        """The files of every committed write, or all ``.warc`` and ``.warc.gz``
+        files of an archive from elsewhere."""
         store, root = FileSystem.from_uri(self.path)
         names = {info.base_name for info in store.get_file_info(FileSelector(root))}
-        if COMMITTED in names:
-            with store.open_input_stream(f"{root}/{COMMITTED}") as listed:
-                names = json.loads(listed.read())
-        return [ArchiveFile(f"{root}/{name}") for name in sorted(names) if name.endswith(".warc")]
+        if lists := [name for name in names if name.startswith(COMMITTED)]:
+            names = set()
+            for name in lists:
+                with store.open_input_stream(f"{root}/{name}") as listed:
+                    names.update(json.loads(listed.read()))
+        return [ArchiveFile(f"{root}/{name}") for name in sorted(names) if name.endswith((".warc", ".warc.gz"))]
 
     def read(self, partition: ArchiveFile) -> Iterator[pa.RecordBatch]:
         if partition is None or not getattr(partition, "path", None):
@@ -158,7 +160,8 @@ class WarcReader(DataSourceReader):
         schema = pa.schema([(name, types.get(name, pa.string())) for name in self.columns])
         rows: list[dict] = []
         held = 0
-        with io.BufferedReader(store.open_input_file(partition.path), 1 << 18) as file:
+        stored = store.open_input_file(partition.path)
+        with io.BufferedReader(gzip.GzipFile(fileobj=stored) if partition.path.endswith(".gz") else stored, 1 << 18) as file:
             for row in read_records(file, self.wanted, self.verify or "payload" in self.columns):
                 if self.verify and "payload" in row and (
                         len(row["payload"]), payload_digest(row["payload"])) != (row["payload_bytes"], row["payload_digest"]):
@@ -242,7 +245,7 @@ def page_number(record: Column) -> Column:
 def run_archive_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Archive all pages, then list what the archive holds, with every stored
     payload decoded and checked against its length and digest."""
-    shared = work_dir(spark) or tempfile.mkdtemp()
+    shared = shared_folder(spark)
     path = f"{shared if '://' in shared or shared.startswith('file:') else 'file://' + shared}/archive-{uuid.uuid4().hex}"
     archive(spark.read.parquet(f"{tables_dir.rstrip('/')}/pages.parquet"), path)
     records = spark.read.format("warc").schema(SCHEMA.removesuffix(", payload binary")).option("verify", "true").load(path)

@@ -1,5 +1,7 @@
 import base64
+import gzip
 import hashlib
+import os
 import tempfile
 
 import pytest
@@ -41,3 +43,18 @@ def test_damage_is_noticed():
     reader = warc.WarcReader(f"file://{folder}", ["record_id"], verify=True)
     with pytest.raises(ValueError, match="damaged"):
         list(reader.read(reader.partitions()[0]))
+
+
+def test_appended_and_compressed_archives_are_read(spark):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for page in (1, 2):
+        warc.archive(spark.createDataFrame([(page, "u", f"text {page}")], "page_id long, url string, html string"), f"file://{folder}/own")
+    assert spark.read.format("warc").load(f"file://{folder}/own").count() == 2
+    os.mkdir(f"{folder}/given")
+    with open(f"{folder}/given/x.warc.gz", "wb") as out:
+        for name in "ab":
+            out.write(gzip.compress(warc.encode_record({
+                "record_id": name, "record_type": "response", "target_uri": None, "refers_to": None, "payload": name.encode(),
+                "payload_digest": base64.b32encode(hashlib.sha1(name.encode()).digest()).decode(), "payload_bytes": 1})))
+    found = spark.read.format("warc").option("verify", "true").load(f"file://{folder}/given").collect()
+    assert sorted((r.record_id, bytes(r.payload)) for r in found) == [("a", b"a"), ("b", b"b")]
