@@ -1,27 +1,19 @@
 """Ranking operators: per-group top-k, global running totals and dense codes.
 
 A window without a partition column runs in a single task, so global running
-totals and global numbering are computed in range buckets instead: bucket
-boundaries are sampled once (``approxQuantile``, or text keys picked by hash)
-and become literals of the plan, each bucket is ranked in its own task, and bucket offsets come from a
-table with one row per bucket.  Because the boundaries are literals, a
-recomputed partition always lands in the same bucket.
+totals and global numbering are worked out in ranges: Spark samples the order
+columns and deals the rows out in order, each range is summed or numbered in its
+own task, and one offset per range, from a table with one row each, joins them up.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-# Rows ranked by one task; larger inputs get more range buckets.
-ROWS_PER_BUCKET = 500_000
-SAMPLE_PER_BUCKET = 100
+from salescope.sources.worktables import cut_lineage
 
-
-def bucket_count(df: DataFrame) -> int:
-    """Range buckets for ``df``: one per ``ROWS_PER_BUCKET`` rows."""
-    return max(1, -(-df.count() // ROWS_PER_BUCKET))
+PLACE_BITS = 33  # of the numbers that Spark gives to the rows of a partition
 
 
 def top_k_per_group(df: DataFrame, group_cols: list[str], order_cols: list[Column], k: int,
@@ -33,101 +25,47 @@ def top_k_per_group(df: DataFrame, group_cols: list[str], order_cols: list[Colum
     return df.withColumn(rank_col, F.row_number().over(w)).filter(F.col(rank_col) <= k)
 
 
-def sampled_boundaries(df: DataFrame, key: str, buckets: int) -> list[str]:
-    """Up to ``buckets - 1`` text keys that cut the distinct keys evenly.
+def in_ranges(df: DataFrame, order_cols: list[Column], ranges: int | None = None) -> DataFrame:
+    """``df`` written in global order; ``_row`` numbers its rows.
 
-    The sample is taken by a hash of the key, about ``SAMPLE_PER_BUCKET`` keys
-    per bucket, so it is the same whenever the keys are.
+    The rows of a range are one partition: ``_row`` holds the range in the upper
+    31 bits and the place within it in the lower 33.  Ranges are cut by all order
+    columns, so many rows with one leading key are no burden on one task.
     """
-    step = max(1, df.count() // (buckets * SAMPLE_PER_BUCKET))
-    sample = sorted(bytes(r[0]) for r in df.filter(F.pmod(F.xxhash64(key), F.lit(step)) == 0)
-                    .filter(F.col(key).isNotNull()).select(F.encode(key, "UTF-8")).distinct().collect())
-    return sorted({sample[len(sample) * i // buckets] for i in range(1, buckets)}) if sample else []
+    spread = df.repartitionByRange(ranges, *order_cols) if ranges else df.repartitionByRange(*order_cols)
+    return cut_lineage(spread.sortWithinPartitions(*order_cols).withColumn("_row", F.monotonically_increasing_id()))
 
 
-def range_bucket(df: DataFrame, key: str, descending: bool = False,
-                 buckets: int | None = None) -> Column:
-    """Bucket number (0-based) of ``key`` in the requested order.
+def _range() -> Column:
+    return F.shiftright("_row", PLACE_BITS)
 
-    Equal keys share a bucket; bucket b precedes bucket b+1 in the order.
-    Without ``buckets``, the count of ``df`` decides (see ``bucket_count``).
-    """
-    if buckets is None:
-        buckets = bucket_count(df)
-    if buckets == 1:
-        return F.lit(0)
-    if isinstance(df.schema[key].dataType, T.StringType):
-        value, bounds = F.col(key), [b.decode("utf-8") for b in sampled_boundaries(df, key, buckets)]
-    else:
-        value = F.col(key).cast("double")
-        probs = [i / buckets for i in range(1, buckets)]
-        found = df.select(value.alias("_k")).stat.approxQuantile("_k", probs, 0.001)
-        bounds = sorted({b for b in found if b is not None})
-    if not bounds:
-        return F.lit(0)
-    if descending:
-        return sum((F.when(value < F.lit(b), 1).otherwise(0) for b in bounds[::-1]), F.lit(0))
-    return sum((F.when(value > F.lit(b), 1).otherwise(0) for b in bounds), F.lit(0))
-
-
-def running_total(df: DataFrame, value_col: str, order_cols: list[Column], first_key: str,
-                  descending: bool, out_col: str = "running_total",
-                  buckets: int | None = None) -> DataFrame:
-    """Running sum of ``value_col`` along a global order, row included.
-
-    ``first_key`` is the leading order column (direction ``descending``);
-    the remaining ``order_cols`` break ties inside a bucket.
-    """
-    bucketed = df.withColumn("_bucket", range_bucket(df, first_key, descending, buckets))
-    totals = bucketed.groupBy("_bucket").agg(F.sum(value_col).alias("_bucket_total"))
-    # One row per bucket: a bounded table, so one task and a broadcast are fine.
-    offsets = totals.select(
-        "_bucket",
-        F.coalesce(
-            F.sum("_bucket_total").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0).cast(totals.schema["_bucket_total"].dataType),
-        ).alias("_offset"),
-    )
-    w = Window.partitionBy("_bucket").orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, 0)
-    return (
-        bucketed.join(F.broadcast(offsets), "_bucket")
-        .withColumn(out_col, F.col("_offset") + F.sum(value_col).over(w))
-        .drop("_bucket", "_offset")
-    )
-
-
-def dense_codes(values: DataFrame, key: str, code_col: str = "code",
-                buckets: int | None = None) -> DataFrame:
-    """Codes 0..n-1 for the distinct non-null values of ``key`` in sorted order."""
-    distinct = values.select(key).filter(F.col(key).isNotNull()).distinct()
-    bucketed = distinct.withColumn("_bucket", range_bucket(distinct, key, False, buckets))
-    counts = bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.select(
-        "_bucket",
-        F.coalesce(F.sum("_n").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)),
-                   F.lit(0)).alias("_offset"),
-    )
-    w = Window.partitionBy("_bucket").orderBy(key)
-    return (
-        bucketed.join(F.broadcast(offsets), "_bucket")
-        .withColumn(code_col, (F.col("_offset") + F.row_number().over(w) - 1).cast("bigint"))
-        .drop("_bucket", "_offset")
-    )
+
+def _with_offsets(ranked: DataFrame, value: Column) -> DataFrame:
+    """Adds ``_offset``, the sum of ``value`` over all earlier ranges."""
+    totals = ranked.groupBy(_range().alias("_range")).agg(F.sum(value).alias("_total"))
+    # One row per range: one task and a broadcast are fine.
+    earlier = F.sum("_total").over(Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1))
+    offsets = totals.select("_range", F.coalesce(earlier, F.lit(0).cast(totals.schema["_total"].dataType)).alias("_offset"))
+    return ranked.withColumn("_range", _range()).join(F.broadcast(offsets), "_range")
+
+
+def running_total(df: DataFrame, value_col: str, order_cols: list[Column], out_col: str = "running_total",
+                  ranges: int | None = None) -> DataFrame:
+    """Running sum of ``value_col`` along a global order, row included."""
+    ranked = _with_offsets(in_ranges(df, order_cols, ranges), F.col(value_col))
+    within = Window.partitionBy("_range").orderBy("_row").rowsBetween(Window.unboundedPreceding, 0)
+    return (ranked.withColumn(out_col, F.col("_offset") + F.sum(value_col).over(within))
+            .drop("_range", "_offset", "_row"))
 
 
 def row_codes(df: DataFrame, key: str, tie_cols: list[str], code_col: str = "code",
-              buckets: int | None = None) -> DataFrame:
+              ranges: int | None = None) -> DataFrame:
     """Numbers the rows of ``df`` 0..n-1 in (key, *tie_cols) order."""
-    bucketed = df.withColumn("_bucket", range_bucket(df, key, False, buckets))
-    counts = bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.select(
-        "_bucket",
-        F.coalesce(F.sum("_n").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)),
-                   F.lit(0)).alias("_offset"),
-    )
-    w = Window.partitionBy("_bucket").orderBy(key, *tie_cols)
-    return (
-        bucketed.join(F.broadcast(offsets), "_bucket")
-        .withColumn(code_col, (F.col("_offset") + F.row_number().over(w) - 1).cast("bigint"))
-        .drop("_bucket", "_offset")
-    )
+    ranked = _with_offsets(in_ranges(df, [F.col(name) for name in (key, *tie_cols)], ranges), F.lit(1))
+    place = F.col("_row").bitwiseAND(F.lit((1 << PLACE_BITS) - 1))
+    return ranked.withColumn(code_col, F.col("_offset") + place).drop("_range", "_offset", "_row")
+
+
+def dense_codes(values: DataFrame, key: str, code_col: str = "code", ranges: int | None = None) -> DataFrame:
+    """Codes 0..n-1 for the distinct non-null values of ``key`` in sorted order."""
+    return row_codes(values.select(key).filter(F.col(key).isNotNull()).distinct(), key, [], code_col, ranges)

@@ -22,12 +22,12 @@ from salescope.sources.sales import CLEAN_LINES_SQL, load_clean_lines
 def abc_classes(lines: DataFrame) -> DataFrame:
     """Per product: name, revenue, running revenue, running %, class, share %
     and confidence index."""
-    products = product_sales(lines)
+    products = worktables.cut_lineage(product_sales(lines))
     total = products.select(F.sum("revenue")).scalar()
     ranked = running_total(
         products, "revenue",
         order_cols=[F.desc("revenue"), F.asc("product_id")],
-        first_key="revenue", descending=True, out_col="running_revenue",
+        out_col="running_revenue",
     )
     has_total = total != 0
     running_pct = F.when(has_total, F.col("running_revenue").cast("double") * 100.0 / total.cast("double"))

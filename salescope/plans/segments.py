@@ -176,8 +176,8 @@ def silhouette_1d(df: DataFrame, value: str, label: str, key: str) -> DataFrame:
     stat_rows = stats.collect()  # one row per cluster
     with_one = df.withColumn("_one", F.lit(1)).withColumn("_v", F.col(value).cast("double"))
     # Both running totals walk the same total order (value, then key).
-    ranked = running_total(with_one, "_one", [F.asc("_v"), F.asc(key)], "_v", False, "_count_le")
-    ranked = running_total(ranked, "_v", [F.asc("_v"), F.asc(key)], "_v", False, "_sum_le")
+    ranked = running_total(with_one, "_one", [F.asc("_v"), F.asc(key)], "_count_le")
+    ranked = running_total(ranked, "_v", [F.asc("_v"), F.asc(key)], "_sum_le")
     s = F.col("_v")
     own_terms = []
     other_means = []

@@ -12,6 +12,7 @@ from __future__ import annotations
 import hashlib
 import tempfile
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -97,10 +98,17 @@ def input_fingerprint(*frames: DataFrame) -> str:
 
     digest = hashlib.sha1(__version__.encode("utf-8"))
     for frame in frames:
-        for name in sorted(frame.inputFiles()):
-            fs, path = _fs_path(frame.sparkSession, name)
-            status = fs.getFileStatus(path)
-            digest.update(f"{name}|{status.getLen()}|{status.getModificationTime()}\0".encode("utf-8"))
+        names = set(frame.inputFiles())
+        known = {}
+        for folder in sorted({name.rsplit("/", 1)[0] for name in names}):
+            fs, path = _fs_path(frame.sparkSession, unquote(folder))
+            for status in fs.listStatus(path):  # one call for all files of a folder
+                known[status.getPath().toUri().toString()] = status
+        for name in names - known.keys():
+            fs, path = _fs_path(frame.sparkSession, unquote(name))
+            known[name] = fs.getFileStatus(path)
+        found = [f"{name}|{known[name].getLen()}|{known[name].getModificationTime()}" for name in names]
+        digest.update("\0".join(sorted(found)).encode("utf-8"))
     return digest.hexdigest()[:16]
 
 

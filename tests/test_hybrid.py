@@ -119,3 +119,17 @@ def test_grid_lists_follow_purchases(spark, sf0001):
         assert sorted(r.position for r in shown) == list(range(1, 11)) and len({r.product_id for r in shown}) == 10
     assert len({frozenset(r.product_id for r in shown) for shown in lists.values()}) > 1
     assert len({r.mean_recall for r in rows}) == 1 and 0 <= rows[0].mean_recall <= 1
+
+
+def test_rectangles_hold_every_pairs_score(spark, sf0001):
+    from salescope.plans import trees
+
+    model = trees.PairTrees(spark, sf0001)
+    rectangles = trees.run_pair_boosted_scores(spark, sf0001).cache()
+    clients, products = (frame.orderBy(F.rand(1)).limit(40) for frame in (model.clients, model.products))
+    pairs = clients.crossJoin(products)
+    want = {(r.client_id, r.product_id): r.prediction for r in model.score(pairs).collect()}
+    got = trees.look_up(pairs.select("client_id", "product_id"), rectangles).collect()
+    assert len(got) == len(want) == 1600
+    assert all(r.score == want[r.client_id, r.product_id] for r in got)
+    assert rectangles.count() <= 1024
