@@ -29,25 +29,11 @@ def summed_revenue(c: str = "revenue") -> Column:
     return F.coalesce(F.sum(c), money_zero()).cast(MONEY)
 
 
-def first_by_line(value: str, order: str = "line_id") -> Column:
-    """``value`` on the lowest ``order`` among rows where it is not null."""
-    return F.min_by(F.col(value), F.when(F.col(value).isNotNull(), F.col(order)))
-
-
-def last_by_line(value: str, order: str = "line_id") -> Column:
-    """``value`` on the highest ``order`` among rows where it is not null."""
-    return F.max_by(F.col(value), F.when(F.col(value).isNotNull(), F.col(order)))
-
-
 def product_sales(lines: DataFrame) -> DataFrame:
     """Per product: first name by line, summed revenue and line count."""
-    return (
-        lines.filter(F.col("product_id").isNotNull())
-        .groupBy("product_id")
-        .agg(first_by_line("product_name").alias("product_name"),
-             summed_revenue().alias("revenue"),
-             F.count(F.lit(1)).alias("lines"))
-    )
+    sums = lines.filter(F.col("product_id").isNotNull()).groupBy("product_id").agg(
+        summed_revenue().alias("revenue"), F.count(F.lit(1)).alias("lines"))
+    return sums.join(first_product_names(lines), "product_id", "left").select("product_id", "product_name", "revenue", "lines")
 
 
 def rfm_anchor(lines: DataFrame) -> Column:
@@ -161,22 +147,25 @@ def entity_counts(lines: DataFrame) -> DataFrame:
     )
 
 
+def _names_by_line(lines: DataFrame, chosen: Column) -> DataFrame:
+    """One name per product id: the one on the ``chosen`` of its named lines.
+
+    Text in an aggregate would make Spark sort all lines; a line number does not,
+    and the name is fetched from that line afterwards.
+    """
+    named = lines.filter(F.col("product_id").isNotNull() & F.col("product_name").isNotNull())
+    return (named.join(named.groupBy("product_id").agg(chosen.alias("line_id")), ["product_id", "line_id"])
+            .select("product_id", "product_name"))
+
+
 def product_name_map(lines: DataFrame) -> DataFrame:
     """One name per product id: the name on its highest named line."""
-    return (
-        lines.filter(F.col("product_id").isNotNull() & F.col("product_name").isNotNull())
-        .groupBy("product_id")
-        .agg(F.max_by("product_name", "line_id").alias("product_name"))
-    )
+    return _names_by_line(lines, F.max("line_id"))
 
 
 def first_product_names(lines: DataFrame) -> DataFrame:
     """One name per product id: the name on its lowest named line."""
-    return (
-        lines.filter(F.col("product_id").isNotNull() & F.col("product_name").isNotNull())
-        .groupBy("product_id")
-        .agg(F.min_by("product_name", "line_id").alias("product_name"))
-    )
+    return _names_by_line(lines, F.min("line_id"))
 
 
 def resolve_product_names(lines: DataFrame) -> DataFrame:

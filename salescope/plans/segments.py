@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from salescope.functions.dates import as_of_literal, whole_days
 from salescope.functions.scaling import minmax_scale
-from salescope.operators.aggregates import DEFAULT_AS_OF, entity_rfm, first_by_line, rfm_as_of
+from salescope.operators.aggregates import DEFAULT_AS_OF, entity_rfm, first_product_names, rfm_as_of
 from salescope.operators.kmeans import Centroids1D, fit_kmeans_1d, fit_kmeans_1d_groups, grouped_cluster
 from salescope.operators.ranking import running_total
 from salescope.operators.scores import churn_score, rfm_score
@@ -81,10 +81,8 @@ def run_client_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def product_segments(lines: DataFrame, k: int = 10) -> DataFrame:
     scored = rfm_score(entity_rfm(lines, "product_id"))
-    names = (lines.filter(F.col("product_id").isNotNull()).groupBy("product_id")
-             .agg(first_by_line("product_name").alias("product_name")))
     cut, _ = cut_scores(scored, "rfm_score", k, PRODUCT_SEGMENTS, True, "segment")
-    return minmax_confidence(cut).join(names, "product_id").select(
+    return minmax_confidence(cut).join(first_product_names(lines), "product_id", "left").select(
         "product_id", "product_name", "recency", "frequency", "monetary", "rfm_score", "segment", "confidence")
 
 

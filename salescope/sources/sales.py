@@ -32,15 +32,11 @@ QUARANTINE_COLUMNS = ["line_id", "sales_date", "reason", "exported_at", "client_
 def latest_versions(raw: DataFrame) -> DataFrame:
     """One row per ``line_id``: the version with the latest ``exported_at``.
 
-    Rows equal in (line_id, exported_at) are copies, so any of them will do.
-    A hash aggregate (not a sorted window) keeps the map-side combine.
+    Rows equal in (line_id, exported_at) are copies, of which one stays.  Both
+    steps are hash aggregates, so lines are shuffled once and never sorted.
     """
-    others = [c for c in raw.columns if c != "line_id"]
-    return (
-        raw.groupBy("line_id")
-        .agg(F.max_by(F.struct(*others), F.col("exported_at")).alias("v"))
-        .select("line_id", "v.*")
-    )
+    newest = raw.groupBy("line_id").agg(F.max("exported_at").alias("exported_at"))
+    return raw.join(newest.hint("shuffle_hash"), ["line_id", "exported_at"]).distinct()
 
 
 def parse_lines(latest: DataFrame) -> DataFrame:
