@@ -109,3 +109,12 @@ def test_cluster_names_follow_mean_monetary(spark):
                                "cluster int, monetary double, churn_index double")
     named = {r.cluster: r.segment for r in name_clusters(df, ["w", "x", "y", "z"], by_churn=True).collect()}
     assert named == {3: "w", 1: "x", 0: "y", 2: "z"}
+
+
+def test_autoencoder_fits_do_not_depend_on_partitions(spark, monkeypatch):
+    monkeypatch.setattr("salescope.operators.autoencoder.SHARD_ROWS", 100)
+    rng = np.random.default_rng(2)
+    df = spark.createDataFrame([(row.tolist(),) for row in rng.normal(size=(500, 3))], "x array<double>")
+    spec = AutoencoderSpec(widths=[3, 2], epochs=3, batch_size=16)
+    fits = [fit_autoencoder(df.repartition(n), spec, {"kind": "dense", "col": "x"}).flat() for n in (1, 7)]
+    assert np.array_equal(*fits)
