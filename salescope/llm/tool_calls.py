@@ -12,16 +12,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from salescope.llm.json_schemas import canonical, schema_problems
 from salescope.operators.joins import broadcast_if_small
 from salescope.sources.worktables import cut_lineage
 
 KEY = ["conv_id", "call_id"]
 REFERENCE = r"\{\{([^{}]+)\}\}"
-TOOL_SCHEMA = ("struct<properties:map<string,struct<type:string,`enum`:array<string>>>,required:array<string>,"
-               "additionalProperties:boolean>")
-# JSON Schema type: how Spark names the type of a parsed value.
-TYPE_PATTERNS = {"string": "STRING", "integer": "BIGINT", "number": "BIGINT|DOUBLE|DECIMAL.*", "boolean": "BOOLEAN",
-                 "null": "VOID", "array": "ARRAY.*", "object": "OBJECT.*"}
 
 
 def _calls(messages: DataFrame) -> DataFrame:
@@ -71,37 +67,8 @@ def call_levels(needs: DataFrame) -> DataFrame:
         settled, waiting = settled.unionByName(ready), now.where("size(open) > 0")
 
 
-def argument_problems(arguments: Column, tool: Column) -> Column:
-    """What is wrong with a call's ``arguments`` (JSON text) under the parsed
-    schema ``tool``; empty if nothing is."""
-    given = F.from_json(arguments, "map<string,variant>")
-    names, declared = F.map_keys(given), tool["properties"]
-    fitting = F.create_map(*[F.lit(x) for pair in TYPE_PATTERNS.items() for x in pair])
-
-    def wrong_type(name: Column) -> Column:
-        kind = F.element_at(declared, name)["type"]
-        return ~F.coalesce(F.regexp_like(F.schema_of_variant(F.element_at(given, name)),
-                                         F.concat(F.lit("^("), F.element_at(fitting, kind), F.lit(")$"))), F.lit(True))
-
-    def not_listed(name: Column) -> Column:
-        value = F.try_variant_get(F.element_at(given, name), "$", "string")
-        return ~F.coalesce(F.array_contains(F.element_at(declared, name)["enum"], value), F.lit(True))
-
-    known = F.filter(names, lambda name: F.map_contains_key(declared, name))
-    unknown = F.when(F.coalesce(tool["additionalProperties"], F.lit(True)), F.array().cast("array<string>")).otherwise(
-        F.array_except(names, F.map_keys(declared)))
-    found = F.concat(
-        _said("missing", F.array_except(F.coalesce(tool["required"], F.array().cast("array<string>")), names)),
-        _said("unknown", unknown), _said("wrong type", F.filter(known, wrong_type)),
-        _said("not allowed", F.filter(known, not_listed)))
-    is_object = F.coalesce(F.schema_of_variant(F.try_parse_json(arguments)).startswith("OBJECT"), F.lit(False))
-    return (F.when(~is_object, F.array(F.lit("arguments are no JSON object")))
-            .when(tool.isNull(), F.array(F.lit("unknown tool")))
-            .when(declared.isNull(), F.array().cast("array<string>")).otherwise(found))
-
-
-def _said(what: str, names: Column) -> Column:
-    return F.transform(F.array_sort(names), lambda name: F.concat(F.lit(f"{what}: "), name))
+def _is_object(value: Column) -> Column:
+    return F.coalesce(F.schema_of_variant(value).startswith("OBJECT"), F.lit(False))
 
 
 def link_tool_calls(messages: DataFrame, tools: DataFrame) -> DataFrame:
@@ -113,6 +80,9 @@ def link_tool_calls(messages: DataFrame, tools: DataFrame) -> DataFrame:
     of one), turns, ``problems``, ``valid`` and ``record``: the linked call as
     canonical JSON with sorted keys and no blanks.
 
+    Arguments are checked at any depth (see ``schema_problems``); keywords of a
+    schema that are not checked are a problem of every call under it.
+
     Sorted by level, the rows of a conversation are in topological
     order.  Results without a call and calls without a result are rows with a
     problem.  Of repeated identifiers, the earliest call and result count, and
@@ -126,10 +96,16 @@ def link_tool_calls(messages: DataFrame, tools: DataFrame) -> DataFrame:
         links.where("call is not null").select("conv_id", F.col("call_id").alias("needed")), ["conv_id", "needed"]))
     levels = call_levels(waiting)
     dependent = waiting.select(*KEY).distinct().join(levels, KEY, "left").withColumn("dependent", F.lit(True))
-    schemas = tools.groupBy("name").agg(F.min("parameters").alias("parameters")).select(
-        F.col("name").alias("tool"), F.from_json("parameters", TOOL_SCHEMA).alias("schema"))
+    schemas = cut_lineage(tools.select(F.col("name").alias("tool"), "parameters").where("tool is not null")
+                          .groupBy("tool").agg(F.min("parameters").alias("parameters")))
+    given = links.where("call is not null").select(
+        *KEY, F.col("call.name").alias("tool"), F.try_parse_json("call.arguments").alias("value"))
+    found = schema_problems(given.where(_is_object(F.col("value"))), KEY, schemas)
+    # Calls without an identifier are one row under null, as above.
+    found = found.select(*[F.col(name).alias(f"of_{name}") for name in KEY], "found")
     checked = (links.join(dependent, KEY, "left").withColumn("tool", F.col("call.name"))
-               .join(broadcast_if_small(schemas, schemas.count()), "tool", "left"))
+               .join(broadcast_if_small(schemas.select("tool", F.lit(True).alias("known_tool")), schemas.count()), "tool", "left")
+               .join(found, F.col("conv_id").eqNullSafe(F.col("of_conv_id")) & F.col("call_id").eqNullSafe(F.col("of_call_id")), "left"))
     no = F.array().cast("array<string>")
 
     def flag(test: Column, text: str) -> Column:
@@ -140,10 +116,13 @@ def link_tool_calls(messages: DataFrame, tools: DataFrame) -> DataFrame:
         flag(F.col("call").isNull(), "result without a call"), flag(F.col("result").isNull(), "call without a result"),
         flag(F.col("n_calls") > 1, "repeated call"), flag(F.col("n_results") > 1, "repeated result"),
         flag(level.isNull(), "circular"),
-        F.when(F.col("call").isNotNull(), argument_problems(F.col("call.arguments"), F.col("schema"))).otherwise(no))
+        F.when(F.col("call").isNull(), no)
+        .when(~_is_object(F.try_parse_json("call.arguments")), F.array(F.lit("arguments are no JSON object")))
+        .when(F.col("known_tool").isNull(), F.array(F.lit("unknown tool"))).otherwise(F.coalesce("found", no)))
     record = F.struct(F.try_parse_json("call.arguments").alias("arguments"), F.col("call_id").alias("id"),
                       F.col("tool").alias("name"), F.col("result.text").alias("result"))
     return checked.select(
         "conv_id", "call_id", level.alias("level"), F.col("call.turn").alias("call_turn"),
-        F.col("result.turn").alias("result_turn"), "tool", problems.alias("problems"), F.to_json(record).alias("record")
+        F.col("result.turn").alias("result_turn"), "tool", problems.alias("problems"),
+        canonical(F.try_parse_json(F.to_json(record))).alias("record")
     ).withColumn("valid", F.size("problems") == 0)

@@ -41,7 +41,7 @@ def test_links_orders_and_validates(spark):
     assert got[1, "c"].record == '{"arguments":{"a":[1,{"x":true,"y":null}],"z":"{{b}}"},"id":"c","name":"free","result":"C"}'
     assert got[1, "a"].valid and got[1, "a"].result_turn == 1 and "früh" in got[1, "a"].record
     none = "call without a result"
-    assert got[2, "a"].problems == [none, "missing: query", "unknown: other", "wrong type: limit", "not allowed: order"]
+    assert got[2, "a"].problems == [none, "missing: query", "not allowed: order", "unknown: other", "wrong type: limit"]
     assert got[2, "b"].problems == [none, "unknown tool"]
     assert got[2, "c"].problems == got[2, "d"].problems == [none, "arguments are no JSON object"]
     assert got[2, "x"].problems == ["result without a call"]
@@ -74,3 +74,25 @@ def test_levels_of_long_chains_and_random_graphs(spark):
     rows = [(g, str(i), str(j)) for g, needs in graphs.items() for i, js in needs.items() for j in js]
     got = call_levels(spark.createDataFrame(rows, "conv_id long, call_id string, needed string")).collect()
     assert {(r.conv_id, r.call_id): r.level for r in got} == expected and len(got) == len(expected)
+
+
+def test_nested_arguments_bounds_and_equal_numbers(spark):
+    schema = {"type": "object", "properties": {
+        "n": {"type": "integer", "minimum": 1, "maximum": 5}, "name": {"type": ["string", "null"], "maxLength": 3},
+        "filter": {"type": "object", "required": ["size"], "additionalProperties": False, "properties": {
+            "size": {"enum": [1, 2.5, "x"]}, "tags": {"type": "array", "maxItems": 2, "items": {"type": "string"}}}}}}
+    tools = [("deep", json.dumps(schema)), ("odd", json.dumps({"properties": {"a": {"pattern": "^x"}}}))]
+    given = {"a": {"n": 2.0, "name": None, "filter": {"size": 1.0, "tags": ["u", "v"]}}, "b": {"n": 99, "name": "long"},
+             "c": {"n": 1.5, "filter": {"tags": ["u", 1, "w"], "other": 1}}, "d": {"filter": {"size": 3}}}
+    calls = [(key, "deep", json.dumps(value)) for key, value in given.items()] + [("e", "odd", "{}")]
+    calls += [("f", "free", '{"z": 1e2, "y": 0.50, "x": "1e2 \\" 0.50"}'), ("g", "free", '{"x": "1e2 \\" 0.50", "y": 5e-1, "z": 100}')]
+    got = {r.call_id: r for r in link_tool_calls(
+        spark.createDataFrame([call(1, 0, *calls)], SCHEMA),
+        spark.createDataFrame(tools + TOOLS, "name string, parameters string")).collect()}
+    none = "call without a result"
+    assert {key: r.problems for key, r in got.items()} == {
+        "a": [none], "b": [none, "out of range: n", "out of range: name"],
+        "c": [none, "missing: filter/size", "out of range: filter/tags", "unknown: filter/other", "wrong type: filter/tags/*", "wrong type: n"],
+        "d": [none, "not allowed: filter/size"], "e": [none, "not checked: pattern"], "f": [none], "g": [none]}
+    arguments = [json.loads(got[key].record, parse_float=str, parse_int=str)["arguments"] for key in "fg"]
+    assert arguments[0] == arguments[1] == {"x": '1e2 " 0.50', "y": "0.5", "z": "100"}
