@@ -6,8 +6,8 @@ inside a long one, so each template is compared with stretches of words of about
 its own length.  Only files that hold enough of a template's terms to reach the
 cosine at all are looked at closely.  A file without a notice takes the licence of
 the nearest directory above it that holds a licence file.  One that reserves its
-rights, or names a licence that no template describes, has terms of its own and
-takes nothing.
+rights, or has or names terms that no template describes, takes nothing.  Texts
+that differ in little but name and version are told apart by these.
 """
 
 from __future__ import annotations
@@ -46,6 +46,9 @@ RESERVED = {
 # A grant under any licence, in words without punctuation.
 GRANT = re.compile(r"\b(?:licen[cs]ed under|spdx license identifier|(?:available|covered|distributed|governed|published|released)"
                    r" (?:under|by) (?:\S+ ){0,8}licen[cs]e)\b")
+# Name and version of a licence, which alone tell some texts apart.
+TITLE = re.compile(r"\b(?:[^\W0-9]\S* ){1,4}licen[cs]e version [0-9]+(?:\.[0-9]+)*(?= |$)")
+LEGAL = re.compile(r"licen[cs]|copyright|permission|warrant")
 LEAST_COSINE = 0.8
 LICENCE_FILE = r"(?i)(^|/)(licen[cs]e|copying|notice)(\.[a-z]+)?$"
 TERM = re.compile(r"[^\W_]+(?:\.[0-9]+)*")
@@ -67,6 +70,7 @@ class NoticeIndex:
                  for text in each]
         self.least = least
         self.names = [(rank, name) for rank, name, _ in found]
+        self.titles = [self.title(" ".join(words)) for _, _, words in found]
         self.lengths = [len(words) for _, _, words in found]
         self.terms = {term: i for i, term in enumerate(sorted({term for _, _, words in found for term in words}))}
         counts = np.zeros((len(found), len(self.terms) + 1))  # the last column stands for all other terms
@@ -77,6 +81,12 @@ class NoticeIndex:
         self.vectors = raw / np.maximum(np.sqrt((raw * raw).sum(1, keepdims=True)), 1e-9)
         self.squares = self.vectors ** 2
 
+    @staticmethod
+    def title(text: str) -> str | None:
+        """The first licence that a text names with its version."""
+        found = TITLE.search(text)
+        return found and re.sub("^(.* )?the ", "", found[0])
+
     def cosine(self, template: int, words: np.ndarray) -> float:
         term, n = np.unique(words, return_counts=True)
         column = np.minimum(term, len(self.terms))
@@ -112,8 +122,14 @@ class NoticeIndex:
         coded = np.array([self.terms[w] if w in self.terms else len(self.terms) + others.setdefault(w, len(others))
                           for w in words])
         top = (-1, 0.0, "")
+        joined = " ".join(words)
+        first = self.title(joined)
         for i in near:
             rank, name = self.names[i]
+            # A whole text is headed by its title; a notice names it somewhere.
+            if self.titles[i] and first and not (f" {first}".endswith(f" {self.titles[i]}") if rank == 2 else
+                                                 f" {self.titles[i]} " in f" {joined} "):
+                continue
             cosine = max((self.cosine(i, part) for part in self.stretches(i, coded)), default=0.0)
             if cosine >= self.least and (rank, cosine) > top[:2]:
                 top = (rank, cosine, name)
@@ -126,7 +142,12 @@ class NoticeIndex:
 def own_licences(files: DataFrame, index: NoticeIndex) -> DataFrame:
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [index.scan(text.as_py() or "") or (None, None) for text in batch["text"]]
+            found = []
+            for path, text in zip(batch["path"].to_pylist(), batch["text"].to_pylist()):
+                own = index.scan(text or "")
+                if own is None and re.search(LICENCE_FILE, path or "") and LEGAL.search((text or "").lower()):
+                    own = None, UNKNOWN  # terms that no template describes
+                found.append(own or (None, None))
             yield pa.RecordBatch.from_arrays(
                 [batch["file_id"], batch["path"], pa.array([x[1] for x in found], pa.string()),
                  pa.array([x[0] for x in found], pa.float64())], ["file_id", "path", "own", "cosine"])

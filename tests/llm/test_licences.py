@@ -1,6 +1,12 @@
+import math
+import re
+from collections import Counter
+
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
-from salescope.llm.licences import NOTICES, TERM, NoticeIndex, licence_texts, scan_licences
+from salescope.llm.licences import NOTICES, RESERVED, TERM, NoticeIndex, licence_texts, scan_licences
 
 
 def test_scan_skips_no_near_line():
@@ -47,3 +53,34 @@ def test_files_with_terms_of_their_own_inherit_nothing(spark):
         spark.createDataFrame(rows, "file_id long, path string, text string")).collect()}
     assert got == {1: ("MIT", None), 2: ("proprietary", None), 3: ("unknown", None), 4: ("unknown", None),
                    5: ("CC-BY-4.0", None), 6: ("MIT", ""), 7: ("proprietary", None), 8: ("proprietary", "in")}
+
+
+def test_near_texts_are_told_apart_by_name_and_version(spark):
+    index, texts = NoticeIndex(), licence_texts()
+    gpl, lesser = texts["GPL-3.0"][0], texts["LGPL-2.1"][0]
+    older = re.sub("(?i)version 3", "Version 1", gpl)
+    affero = re.sub("(?i)gnu general public", "GNU Affero General Public", gpl)
+    library = re.sub("(?i)lesser", "Library", lesser.replace("2.1", "2"))
+    assert [index.scan(text) for text in (older, affero, library)] == [(None, "unknown")] * 3
+    assert index.scan(gpl)[1] == "GPL-3.0" and index.scan(lesser)[1] == "LGPL-2.1"
+    rows = [(1, "LICENSE", texts["MIT"][0]), (2, "in/LICENSE", "The Sunflower Terms. You may copy this with permission of its author."),
+            (3, "in/a.py", "code"), (4, "b.py", "code")]
+    got = {r.file_id: r.licence for r in scan_licences(spark.createDataFrame(rows, "file_id long, path string, text string")).collect()}
+    assert got == {1: "MIT", 2: "unknown", 3: "unknown", 4: "MIT"}
+
+
+def test_cosines_equal_a_plain_version():
+    index = NoticeIndex()
+    templates = [text for group in (licence_texts(), NOTICES, RESERVED) for _, each in sorted(group.items()) for text in each]
+    documents = [Counter(TERM.findall(text.lower())) for text in templates]
+    idf = lambda term: 1 + math.log((1 + len(documents)) / (1 + sum(term in doc for doc in documents)))
+    weigh = lambda doc: {term: (1 + math.log(n)) * idf(term) for term, n in doc.items()}
+    for text in ("Licensed under the MIT License, version 2.0 of it", "All rights reserved. Sunflower", templates[3][:900]):
+        words = TERM.findall(text.lower())
+        own = weigh(Counter(words))
+        coded = np.array([index.terms.get(word, len(index.terms) + i) for i, word in enumerate(words)])
+        for i, doc in enumerate(documents):
+            other = weigh(doc)
+            dot = sum(value * other.get(term, 0) for term, value in own.items())
+            norm = math.sqrt(sum(v * v for v in own.values()) * sum(v * v for v in other.values()))
+            assert index.cosine(i, coded) == pytest.approx(dot / norm, abs=2e-6)
