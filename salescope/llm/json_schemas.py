@@ -21,7 +21,8 @@ SAYS_NOTHING = ["title", "description", "default", "examples", "$schema", "$id",
 RULES = ("struct<type:variant,`enum`:array<variant>,const:variant,properties:map<string,variant>,required:array<string>,"
          "additionalProperties:variant,items:variant,minimum:double,maximum:double,exclusiveMinimum:double,"
          "exclusiveMaximum:double,minLength:long,maxLength:long,minItems:long,maxItems:long>")
-TOKEN = r'("(?:[^"\\]|\\.)*"|-?[0-9][0-9.eE+-]*|[^"0-9-]+|-)'
+TOKEN = "(-?[0-9][0-9.eE+-]*|[^0-9-]+|-)"  # a number, or what lies between numbers
+ESCAPES = [("\\\\", "\x01"), ('\\"', "\x02")]  # JSON text never holds these control characters themselves
 NO_NAMES = "array<string>"
 
 
@@ -34,8 +35,19 @@ def canonical(value: Column) -> Column:
         whole = (double == F.floor(double)) & (F.abs(double) < 1e18)
         return F.when(token.rlike("^-?[0-9]{1,18}$"), token).when(whole, double.cast("long").cast("string")).otherwise(double.cast("string"))
 
-    tokens = F.regexp_extract_all(F.to_json(value), F.lit(TOKEN), F.lit(1))
-    return F.array_join(F.transform(tokens, lambda token: F.when(token.rlike("^-?[0-9]"), number(token)).otherwise(token)), "")
+    def outside(part: Column) -> Column:
+        tokens = F.regexp_extract_all(part, F.lit(TOKEN), F.lit(1))
+        return F.array_join(F.transform(tokens, lambda token: F.when(token.rlike("^-?[0-9]"), number(token)).otherwise(token)), "")
+
+    # With escaped signs out of the way, every second part between quotes is a string.
+    text = F.to_json(value)
+    for escaped, stand_in in ESCAPES:
+        text = F.replace(text, F.lit(escaped), F.lit(stand_in))
+    parts = F.transform(F.split(text, '"'), lambda part, i: F.when(i % 2 == 0, outside(part)).otherwise(part))
+    text = F.array_join(parts, '"')
+    for escaped, stand_in in ESCAPES[::-1]:
+        text = F.replace(text, F.lit(stand_in), F.lit(escaped))
+    return text
 
 
 def _inside(path: Column, name: Column | str) -> Column:

@@ -50,6 +50,13 @@ def test_links_orders_and_validates(spark):
     assert (None, None) in got
 
 
+def test_very_long_texts(spark):
+    text = 'say "1.50" \\ and\n' * 50_000
+    messages = [call(1, 0, ("a", "free", json.dumps({"v": text, "n": 1.50}))), result(1, 1, "a", text)]
+    got = link_tool_calls(spark.createDataFrame(messages, SCHEMA), spark.createDataFrame(TOOLS, "name string, parameters string")).first()
+    assert json.loads(got.record) == {"arguments": {"n": 1.5, "v": text}, "id": "a", "name": "free", "result": text} and got.valid
+
+
 def test_empty_tables(spark):
     messages, tools = spark.createDataFrame([], SCHEMA), spark.createDataFrame([], "name string, parameters string")
     assert link_tool_calls(messages, tools).count() == 0
