@@ -15,7 +15,7 @@ import hashlib
 import os
 import uuid
 from collections.abc import Iterator
-from itertools import accumulate, chain
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -30,7 +30,7 @@ from salescope.sources.worktables import cut_lineage, work_dir
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 PIECE_TOKENIZER = "piece_bpe_32k.model"
 SLICE_BYTES = 16 << 20     # text whose repeated stretches are found together
-ENCODE_STRETCHES = 20_000  # stretches handed to the tokenizers at once
+ENCODE_STRETCHES = 500  # stretches handed to the tokenizers at once
 SCHEMA = ("doc_id long, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, "
           "links array<struct<a:int,b:int,times:int>>")
 
@@ -40,6 +40,8 @@ class Tokenizers(NamedTuple):
     b: object              # SentencePiece model
     bytes_a: list[bytes]   # what each token stands for
     bytes_b: list[bytes]
+    sizes_a: np.ndarray    # and how many bytes that is
+    sizes_b: np.ndarray
     written: list[str]     # every id with each of the signs that can follow it
     splits: bool           # texts can be taken apart into stretches
 
@@ -80,7 +82,7 @@ def load(definition: str, model: bytes) -> Tokenizers:
     offsets = np.append(0, np.cumsum([len(token) for token in spelt]))
     uncut = stretches(np.frombuffer(b"".join(spelt), np.uint8), offsets).size == len(spelt)
     written = [f"{i}{sign}" for i in range(max(len(bytes_a), len(bytes_b))) for sign in ",|;\n"]
-    return Tokenizers(a, b, bytes_a, bytes_b, written, uncut)
+    return Tokenizers(a, b, bytes_a, bytes_b, *(np.array(list(map(len, side))) for side in (bytes_a, bytes_b)), written, uncut)
 
 
 def stretches(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -99,55 +101,85 @@ def stretches(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.flatnonzero(begins)
 
 
-def _byte_ends(ids: list[int], spans: list[tuple[int, int]], shift: int, plain: bool, decoded: list[bytes]) -> list[int]:
-    """Where tokens end: by their spans, or beyond ASCII by the bytes they stand for."""
-    if plain:
-        return [end + shift for _, end in spans]
-    return list(accumulate([len(decoded[i]) for i in ids]))
+def _token_ends(spans: list[tuple[int, int]], shift: int, ids: np.ndarray, sizes: np.ndarray, chars: np.ndarray) -> np.ndarray:
+    """Byte positions at which tokens end.  ``chars`` has the byte position of
+    every character and ``sizes`` how many bytes each token stands for."""
+    coarse = chars[np.array([end for _, end in spans], np.int64) + shift]
+    exact = np.cumsum(sizes[ids])
+    return np.where(np.diff(coarse, prepend=0) == sizes[ids], coarse, exact)
 
 
-def _align(raw: list[bytes], tokenizers: Tokenizers) -> Aligned:
-    """Align every stretch; each begins with a space, which the second tokenizer adds itself."""
-    plain = [text.decode("utf-8", "replace") for text in raw]
+def _tokens(texts: list[bytes], tokenizers: Tokenizers) -> tuple[np.ndarray, ...] | None:
+    """Ids and byte ends of both tokenizers over all texts, or nothing if some
+    token stands for other bytes.  Each text begins with a space, which the
+    second tokenizer adds itself."""
+    plain = [text.decode("utf-8", "replace") for text in texts]
     of_a = tokenizers.a.encode_batch(plain, add_special_tokens=False)
     of_b = tokenizers.b.encode([text[1:] for text in plain], num_threads=1, return_type="offset_mapping")
-    right, sizes, ids_a, ids_b, ends_a, ends_b = [], [], [], [], [], []
-    for text, a, b in zip(raw, of_a, of_b):
-        own_a, own_b = a.ids, b["ids"]
-        right.append(b"".join([tokenizers.bytes_a[i] for i in own_a]) == text
-                     == b"".join([tokenizers.bytes_b[i] for i in own_b]))
-        if right[-1]:
-            sizes.append((len(text), len(own_a), len(own_b)))
-            ids_a += own_a
-            ids_b += own_b
-            ends_a += _byte_ends(own_a, a.offsets, 0, text.isascii(), tokenizers.bytes_a)
-            ends_b += _byte_ends(own_b, b["offsets"], 1, text.isascii(), tokenizers.bytes_b)
-    # From here on all stretches are one text.
-    length, n_a, n_b = np.array(sizes, np.int64).reshape(-1, 3).T
-    upto = np.cumsum(length)
-    ids_a, ids_b = np.array(ids_a, np.int64), np.array(ids_b, np.int64)
-    ends_a = np.array(ends_a, np.int64) + np.repeat(upto - length, n_a)
-    ends_b = np.array(ends_b, np.int64) + np.repeat(upto - length, n_b)
+    found, begin = [], 0
+    for text, a, b in zip(texts, of_a, of_b):
+        data = np.frombuffer(text, np.uint8)
+        chars = np.append(np.flatnonzero(data & 0xC0 != 0x80), data.size)
+        for ids, spans, shift, spelling, sizes in ((a.ids, a.offsets, 0, tokenizers.bytes_a, tokenizers.sizes_a),
+                                                   (b["ids"], b["offsets"], 1, tokenizers.bytes_b, tokenizers.sizes_b)):
+            if b"".join([spelling[i] for i in ids]) != text:
+                return None
+            ids = np.array(ids, np.int64)
+            found += [ids, _token_ends(spans, shift, ids, sizes, chars) + begin]
+        begin += data.size
+    return tuple(np.concatenate([np.zeros(0, np.int64), *found[i::4]]) for i in range(4))
+
+
+def _held(values: np.ndarray, among: np.ndarray) -> np.ndarray:
+    """Which values are among others; both are sorted, and the others go at least as far."""
+    return among[np.searchsorted(among, values)] == values if among.size else np.zeros(values.size, bool)
+
+
+def _align(raw: list[bytes], tokenizers: Tokenizers) -> Aligned:
+    """Align every stretch.  They are encoded as one text, but for those that
+    end in white space, which would run into the next."""
+    last = [text[-3:] for text in raw]
+    closed = [tokenizers.splits and end[-1] > 32 and (end[-1] < 128 or end[-2] != 0xC2 and not 0xE1 <= end[0] <= 0xE3) for end in last]
+    order = sorted(range(len(raw)), key=lambda i: not closed[i])
+    together = b"".join([raw[i] for i in order[:sum(closed)]])
+    found = _tokens([together] * bool(together) + [raw[i] for i in order[sum(closed):]], tokenizers)
+    if found is None:
+        if len(raw) == 1:
+            return Aligned(np.zeros(1, bool), np.zeros((0, 4), np.int64), [], np.zeros(0, np.int64))
+        return _joined([_align(part, tokenizers) for part in (raw[:len(raw) // 2], raw[len(raw) // 2:])])
+    ids_a, ends_a, ids_b, ends_b = found
+    upto = np.cumsum([len(raw[i]) for i in order])
     # Between neighbouring ends of either tokenizer lies one token of each: a link.
-    ends, common = np.union1d(ends_a, ends_b), np.intersect1d(ends_a, ends_b)
+    ends = np.sort(np.concatenate([ends_a, ends_b]), kind="stable")
+    again = np.diff(ends, append=-1) == 0
+    ends, common = ends[~again], ends[again]
     links = ids_a[np.searchsorted(ends_a, ends)] << 32 | ids_b[np.searchsorted(ends_b, ends)]
-    n_links, n_groups = (np.diff(np.searchsorted(found, upto, "right"), prepend=0) for found in (ends, common))
+    sizes = np.column_stack([np.diff(np.searchsorted(found, upto, "right"), prepend=0) for found in (ends_a, ends_b, common, ends)])
     # Ids with the sign after each, the tokens of A first in every group.
     groups = np.concatenate([2 * np.searchsorted(common, ends_a), 2 * np.searchsorted(common, ends_b) + 1])
-    last_a, last_b = np.isin(ends_a, common), np.isin(ends_b, common)
-    signs = np.concatenate([last_a * 1, last_b * 2 + np.isin(ends_b, upto)])
+    last_a, last_b, last = (_held(*pair) for pair in ((ends_a, common), (ends_b, common), (ends_b, upto)))
+    signs = np.concatenate([last_a * 1, last_b * 2 + last])
     written = (4 * np.concatenate([ids_a, ids_b]) + signs)[np.argsort(groups, kind="stable")]
     lines = "".join([tokenizers.written[i] for i in written.tolist()]).split("\n")[:-1]
-    return Aligned(np.array(right, bool), np.column_stack([n_a, n_b, n_groups, n_links]), lines, links)
+    # Back to the given order.
+    place = np.argsort(order)
+    first = np.cumsum(sizes[:, 3]) - sizes[:, 3]
+    many = sizes[place, 3]
+    at = np.repeat(first[place] - np.cumsum(many) + many, many) + np.arange(many.sum())
+    return Aligned(np.ones(len(raw), bool), sizes[place], [lines[i] for i in place.tolist()], links[at])
 
 
-def _aligned(texts: pa.Array, tokenizers: Tokenizers) -> Aligned:
-    parts = [_align(texts.slice(begin, ENCODE_STRETCHES).to_pylist(), tokenizers)
-             for begin in range(0, max(1, len(texts)), ENCODE_STRETCHES)]
+def _joined(parts: list[Aligned]) -> Aligned:
     right, sizes, groups, links = zip(*parts)
     return Aligned(np.concatenate(right), np.concatenate(sizes), list(chain.from_iterable(groups)), np.concatenate(links))
 
 
+def _aligned(texts: pa.Array, tokenizers: Tokenizers) -> Aligned:
+    none = Aligned(np.zeros(0, bool), np.zeros((0, 4), np.int64), [], np.zeros(0, np.int64))
+    return _joined([none] + [_align(texts.slice(begin, ENCODE_STRETCHES).to_pylist(), tokenizers)
+                             for begin in range(0, len(texts), ENCODE_STRETCHES)])
+
+
 def _align_batch(texts: pa.Array, tokenizers: Tokenizers) -> list[pa.Array]:
     """Per text: tokens of both, groups, links, the groups' hash, and the distinct links."""
     data, offsets = flat(texts)
