@@ -1 +1 @@
-"""Preparation of text corpora for training language models."""
+"""Preparation of text corpora: identification, filters, repeats, licences, tokens and chats."""
