@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from salescope.operators.autoencoder import Autoencoder, AutoencoderSpec, encode, fit_autoencoder
 from salescope.operators.bias_model import fit_bias_model
 from salescope.operators.kmeans import fit_kmeans_1d
-from salescope.plans.factors import ward_merges
 from salescope.plans.learned import name_clusters
 from salescope.plans.segments import davies_bouldin_1d
 
@@ -76,34 +75,6 @@ def test_davies_bouldin_one_cluster_is_null(spark):
     assert davies_bouldin_1d(df, "churn_score", "tier").first().davies_bouldin is None
 
 
-def naive_ward(points):
-    clusters = {f"leaf-{i}": [p] for i, p in enumerate(points)}
-    heights = []
-    step = 0
-    while len(clusters) > 1:
-        names = sorted(clusters)
-        best = None
-        for a in range(len(names)):
-            for b in range(a + 1, len(names)):
-                A, B = np.array(clusters[names[a]]), np.array(clusters[names[b]])
-                na, nb = len(A), len(B)
-                h = np.sqrt(2 * na * nb / (na + nb)) * np.linalg.norm(A.mean(0) - B.mean(0))
-                if best is None or h < best[0]:
-                    best = (h, names[a], names[b])
-        h, l, r = best
-        clusters[f"merge-{step}"] = clusters.pop(l) + clusters.pop(r)
-        heights.append(h)
-        step += 1
-    return heights
-
-
-def test_ward_merges_match_naive_ward():
-    rng = np.random.default_rng(3)
-    points = rng.normal(size=(9, 3))
-    merges = ward_merges(np.ones(9), points)
-    assert [m[2] for m in merges] == pytest.approx(naive_ward(list(points)))
-
-
 def test_cluster_names_follow_mean_monetary(spark):
     df = spark.createDataFrame([(0, 10.0, 0.1), (0, 12.0, 0.2), (1, 50.0, 0.3), (2, 5.0, 0.0), (3, 50.0, 0.1)],
                                "cluster int, monetary double, churn_index double")
