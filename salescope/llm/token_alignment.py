@@ -30,7 +30,7 @@ from salescope.sources.worktables import cut_lineage, work_dir
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 PIECE_TOKENIZER = "piece_bpe_32k.model"
 SLICE_BYTES = 16 << 20     # text whose repeated stretches are found together
-ENCODE_STRETCHES = 500  # stretches handed to the tokenizers at once
+ENCODE_STRETCHES = 500     # stretches handed to the tokenizers at once
 SCHEMA = ("doc_id long, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, "
           "links array<struct<a:int,b:int,times:int>>")
 
@@ -103,10 +103,14 @@ def stretches(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 def _token_ends(spans: list[tuple[int, int]], shift: int, ids: np.ndarray, sizes: np.ndarray, chars: np.ndarray) -> np.ndarray:
     """Byte positions at which tokens end.  ``chars`` has the byte position of
-    every character and ``sizes`` how many bytes each token stands for."""
-    coarse = chars[np.array([end for _, end in spans], np.int64) + shift]
-    exact = np.cumsum(sizes[ids])
-    return np.where(np.diff(coarse, prepend=0) == sizes[ids], coarse, exact)
+    every character and ``sizes`` how many bytes each token stands for.
+
+    A span's end counts unless the next token begins in the same character or
+    the span is empty, as for single bytes; there the decoded bytes count.
+    """
+    begin, end = (np.array([span[side] for span in spans], np.int64) for side in (0, 1))
+    whole = (end > begin) & (np.append(begin[1:], chars.size - 1 - shift) == end)
+    return np.where(whole, chars[end + shift], np.cumsum(sizes[ids]))
 
 
 def _tokens(texts: list[bytes], tokenizers: Tokenizers) -> tuple[np.ndarray, ...] | None:

@@ -18,7 +18,9 @@ ODD = [None, "", " ", "   ", "a", "a ", " a", "a  ", "\n a  b\t ", "é 你好 
 def random_texts(n):
     draw = random.Random(7)
     signs = "abcdetXY01'.,<> \n\té你\U0001F600  "
-    return ["".join(draw.choice(signs) for _ in range(draw.randrange(50))) for _ in range(n)]
+    emoji = [chr(draw.randrange(0x1F600, 0x1F64F)) for _ in range(30)] + list("żółćšžřčáíéあいうえお漢字")
+    return ["".join(draw.choice(signs) for _ in range(draw.randrange(50))) for _ in range(n)] + [
+        "".join(draw.choice(emoji) for _ in range(draw.randrange(1, 12))) for _ in range(n)]
 
 
 def plain_alignment(texts, folder):
