@@ -9,7 +9,6 @@ committed and left as they are, missing ones are built.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from salescope.plans.abc import abc_classes
 from salescope.plans.segments import churn_tiers, client_segments, product_segments

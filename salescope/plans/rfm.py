@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from salescope.functions.scaling import minmax_scale, standard_scale
 from salescope.operators.aggregates import (
-    DEFAULT_AS_OF, MONEY, entity_rfm, interaction_sum, rfm_as_of,
+    DEFAULT_AS_OF, entity_rfm, interaction_sum, rfm_as_of,
 )
 from salescope.operators.scores import churn_score, rfm_score
 from salescope.sources.sales import CLEAN_LINES_SQL, load_clean_lines

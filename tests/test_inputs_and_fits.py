@@ -14,10 +14,8 @@ from salescope.operators.aggregates import rfm_as_of
 from salescope.operators.kmeans import best_intervals, fit_kmeans_1d
 from salescope.operators.scores import churn_score
 from salescope.plans import abc, bias_recommenders, segments
-from salescope.sources import tables
 from salescope.sources.sales import clean_lines, load_clean_lines
 from salescope.streaming.exports import ExportStream
-from tests.conftest import tables_dir
 from tests.test_laws import raw_frame
 
 

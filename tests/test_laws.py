@@ -1,7 +1,6 @@
 """Hand-built edge cases and laws for the analyses SQL cannot state exactly."""
 
 import datetime as dt
-import math
 import os
 import tempfile
 from decimal import Decimal

@@ -2,7 +2,6 @@
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from salescope.operators.autoencoder import Autoencoder, AutoencoderSpec, encode, fit_autoencoder
 from salescope.operators.bias_model import fit_bias_model
