@@ -1,19 +1,21 @@
 """Tables kept current from sales exports arriving as a stream.
 
 One streaming query reads new export files and, for every micro-batch,
-appends to three tables in the shared work folder:
+appends to four tables in the shared work folder:
 
 * ``versions``: the newest version of each line in the batch, if it is newer
-  than what earlier batches hold.  The clean-lines table is read from it by
-  keeping the latest version of every line (merge on read), so a correction
-  replaces its line even when it arrives months later or cannot be dated.
+  than what earlier batches hold.
+* ``replaced``: the earlier versions that these take the place of.  The
+  clean-lines table is ``versions`` without them, so a correction replaces its
+  line even when it arrives months later or cannot be dated, and reading the
+  table shuffles no lines that were never corrected.
 * ``daily_deltas``: per (product, sale day), the revenue and line-count
   change the batch causes: the new version added, the version it replaces
   taken away.  Summing the deltas gives the daily table; nothing is dropped
   for lateness.
 * ``activity``: the activity row (first and last sale, lines, revenue) of
-  every client the batch touched, recomputed from that client's current
-  lines; the final table keeps each client's most recent row.
+  every client the batch changed: its row so far and the change.  Only clients
+  that lose their first or last sale are worked out anew from their lines.
 
 Each batch writes each table once, into a folder named after the batch id,
 and only committed folders are read.  A batch replayed after a stop finds its
@@ -30,10 +32,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from salescope.operators.aggregates import MONEY
+from salescope.operators.joins import broadcast_if_small
 from salescope.sources import tables, worktables
 from salescope.sources.sales import CLEAN_COLUMNS, CLEAN_LINES_SQL, latest_versions, parse_lines
 
-VERSION_COLUMNS = CLEAN_COLUMNS + ["sales_date", "batch_id"]
+# What the tables per product and client need of a line.
+SALE_COLUMNS = ["line_id", "exported_at", "client_id", "product_id", "sale_time", "revenue"]
 
 
 def _stream_root(spark: SparkSession, source: str) -> str:
@@ -46,28 +50,29 @@ def _stream_root(spark: SparkSession, source: str) -> str:
     return f"{base}/export_stream/{key}"
 
 
-def committed_batches(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
-    """Union of every committed batch folder under ``root`` (empty if none)."""
+def committed_folders(spark: SparkSession, root: str) -> dict[int, str]:
+    """The folder of every committed batch under ``root``."""
     fs, hpath = worktables._fs_path(spark, root)
-    paths = []
+    found = {}
     if fs.exists(hpath):
         for status in fs.listStatus(hpath):
-            if status.isDirectory() and status.getPath().getName().startswith("batch="):
+            name = status.getPath().getName()
+            if status.isDirectory() and name.startswith("batch="):
                 done = worktables.committed_attempt(spark, str(status.getPath().toString()))
                 if done is not None:
-                    paths.append(done)
-    if not paths:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*paths)
+                    found[int(name.removeprefix("batch="))] = done
+    return found
 
 
-def current_versions(versions: DataFrame) -> DataFrame:
-    """The latest version of every line (dated or not)."""
-    return latest_versions(versions.drop("batch_id"))
+def read_batches(spark: SparkSession, folders: list[str], schema: T.StructType) -> DataFrame:
+    """Union of batch folders (empty if none)."""
+    if not folders:
+        return spark.range(1).filter(F.lit(False)).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema])
+    return spark.read.schema(schema).parquet(*folders)
 
 
 class ExportStream:
-    """The export stream over one source folder and its three tables."""
+    """The export stream over one source folder and its tables."""
 
     def __init__(self, spark: SparkSession, source: str, version: str = ""):
         """``version`` keeps the tables of different runs over one source apart."""
@@ -75,6 +80,7 @@ class ExportStream:
         self.source = source
         self.root = _stream_root(spark, source + version)
         self.versions_root = f"{self.root}/versions"
+        self.replaced_root = f"{self.root}/replaced"
         self.deltas_root = f"{self.root}/daily_deltas"
         self.activity_root = f"{self.root}/activity"
         self.checkpoint = f"{self.root}/checkpoint"
@@ -88,8 +94,17 @@ class ExportStream:
             self._version_schema = T.StructType(fields + [T.StructField("batch_id", T.LongType())])
         return self._version_schema
 
-    def versions(self) -> DataFrame:
-        return committed_batches(self.spark, self.versions_root, self.version_schema())
+    def current_versions(self, before: int | None = None) -> DataFrame:
+        """The latest version of every line (dated or not), as of the end of
+        all batches or of those numbered below ``before``."""
+        replaced = committed_folders(self.spark, self.replaced_root)
+        versions = committed_folders(self.spark, self.versions_root)
+        numbers = sorted(n for n in replaced if before is None or n < before)
+        keys = T.StructType([f for f in self.version_schema() if f.name in ("line_id", "exported_at")])
+        # The first batch replaces nothing.
+        gone = read_batches(self.spark, [replaced[n] for n in numbers[1:]], keys)
+        return (read_batches(self.spark, [versions[n] for n in numbers], self.version_schema())
+                .join(gone, ["line_id", "exported_at"], "left_anti"))
 
     def deltas(self) -> DataFrame:
         schema = T.StructType([
@@ -97,67 +112,67 @@ class ExportStream:
             T.StructField("revenue", T.DecimalType(28, 2)), T.StructField("lines", T.LongType()),
             T.StructField("batch_id", T.LongType()),
         ])
-        return committed_batches(self.spark, self.deltas_root, schema)
+        return read_batches(self.spark, list(committed_folders(self.spark, self.deltas_root).values()), schema)
 
-    def activity(self) -> DataFrame:
+    def activity(self, before: int | None = None) -> DataFrame:
+        """Each client's latest activity row."""
         schema = T.StructType([
             T.StructField("client_id", T.StringType()), T.StructField("first_sale", T.TimestampNTZType()),
             T.StructField("last_sale", T.TimestampNTZType()), T.StructField("frequency", T.LongType()),
             T.StructField("monetary", T.DecimalType(28, 2)), T.StructField("batch_id", T.LongType()),
         ])
-        return committed_batches(self.spark, self.activity_root, schema)
+        done = committed_folders(self.spark, self.activity_root)
+        rows = read_batches(self.spark, [done[n] for n in done if before is None or n < before], schema)
+        latest = rows.groupBy("client_id").agg(
+            F.max_by(F.struct("first_sale", "last_sale", "frequency", "monetary"), "batch_id").alias("a"))
+        return latest.select("client_id", "a.*")
 
     # -- one micro-batch -----------------------------------------------------
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        arriving = parse_lines(latest_versions(batch)).select(*CLEAN_COLUMNS, "sales_date") \
-            .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        arriving = worktables.cut_lineage(arriving)
-        earlier = self.versions().filter(F.col("batch_id") < batch_id)
-        previous = current_versions(earlier.join(arriving.select("line_id"), "line_id", "left_semi"))
-        previous = worktables.cut_lineage(previous)
-        newer = (arriving.alias("a")
-                 .join(previous.select("line_id", F.col("exported_at").alias("_prev_at")), "line_id", "left")
-                 .filter(F.col("_prev_at").isNull() | (F.col("exported_at") > F.col("_prev_at")))
-                 .drop("_prev_at"))
-        newer = worktables.cut_lineage(newer)
-        replaced = previous.join(newer.select("line_id"), "line_id", "left_semi")
-
-        worktables.write_once(newer, f"{self.versions_root}/batch={batch_id}")
-
-        def contribution(rows: DataFrame, sign: int) -> DataFrame:
-            return (rows.filter(F.col("sale_time").isNotNull() & F.col("product_id").isNotNull())
-                    .select("product_id", F.to_date("sale_time").alias("sale_day"),
-                            (F.coalesce(F.col("revenue"), F.lit(0)) * sign).cast(MONEY).alias("revenue"),
-                            F.lit(sign).cast("bigint").alias("lines")))
-        deltas = (contribution(newer, 1).unionByName(contribution(replaced, -1))
-                  .groupBy("product_id", "sale_day")
-                  .agg(F.sum("revenue").cast(MONEY).alias("revenue"), F.sum("lines").alias("lines"))
-                  .withColumn("batch_id", F.lit(batch_id).cast("bigint")))
+        number = F.lit(batch_id).cast("bigint").alias("batch_id")
+        earlier = self.current_versions(before=batch_id)
+        arriving = parse_lines(latest_versions(batch, held=earlier)).select(*CLEAN_COLUMNS, "sales_date", number)
+        written = worktables.write_once(arriving, f"{self.versions_root}/batch={batch_id}")
+        newer = self.spark.read.schema(self.version_schema()).parquet(written).select(*SALE_COLUMNS)
+        written = worktables.write_once(earlier.select(*SALE_COLUMNS).join(newer.select("line_id"), "line_id", "left_semi"),
+                                        f"{self.replaced_root}/batch={batch_id}")
+        replaced = self.spark.read.schema(newer.schema).parquet(written)
+
+        changes = (newer.withColumn("sign", F.lit(1)).unionByName(replaced.withColumn("sign", F.lit(-1)))
+                   .filter(F.col("sale_time").isNotNull())
+                   .withColumn("revenue", (F.coalesce("revenue", F.lit(0)) * F.col("sign")).cast(MONEY)))
+        deltas = (changes.filter(F.col("product_id").isNotNull())
+                  .groupBy("product_id", F.to_date("sale_time").alias("sale_day"))
+                  .agg(F.sum("revenue").cast(MONEY).alias("revenue"), F.sum("sign").alias("lines"))
+                  .withColumn("batch_id", number))
         worktables.write_once(deltas, f"{self.deltas_root}/batch={batch_id}")
-
-        touched = (newer.select("client_id").unionByName(replaced.select("client_id"))
-                   .filter(F.col("client_id").isNotNull()).distinct())
-        upto = self.versions().filter(F.col("batch_id") <= batch_id)
-        # A line can have moved to another client since, so its latest version
-        # is sought among all versions and not only among the client's own.
-        theirs = upto.join(touched, "client_id", "left_semi").select("line_id").distinct()
-        current = (current_versions(upto.join(theirs, "line_id", "left_semi"))
-                   .filter(F.col("sale_time").isNotNull()).join(touched, "client_id", "left_semi"))
-        refreshed = (current.groupBy("client_id").agg(
-            F.min("sale_time").alias("first_sale"), F.max("sale_time").alias("last_sale"),
-            F.count(F.lit(1)).alias("frequency"),
-            F.coalesce(F.sum("revenue"), F.lit(0)).cast(MONEY).alias("monetary")))
-        # A touched client with no dated line left gets an empty row that
-        # hides its older rows.
-        activity = (touched.join(refreshed, "client_id", "left")
-                    .select("client_id", "first_sale", "last_sale",
-                            F.coalesce("frequency", F.lit(0)).cast("bigint").alias("frequency"),
-                            F.coalesce("monetary", F.lit(0)).cast(MONEY).alias("monetary"))
-                    .withColumn("batch_id", F.lit(batch_id).cast("bigint")))
-        worktables.write_once(activity, f"{self.activity_root}/batch={batch_id}")
-        for frame in (arriving, previous, newer):
-            if frame.is_cached:
-                frame.unpersist()
+        worktables.write_once(self._changed_activity(changes, batch_id).withColumn("batch_id", number),
+                              f"{self.activity_root}/batch={batch_id}")
+
+    def _changed_activity(self, changes: DataFrame, batch_id: int) -> DataFrame:
+        """The new activity row of every client with ``changes``."""
+        added, lost = (F.when(F.col("sign") == sign, F.col("sale_time")) for sign in (1, -1))
+        change = changes.filter(F.col("client_id").isNotNull()).groupBy("client_id").agg(
+            F.min(added).alias("first_added"), F.max(added).alias("last_added"), F.min(lost).alias("first_lost"),
+            F.max(lost).alias("last_lost"), F.sum("sign").alias("lines"), F.sum("revenue").cast(MONEY).alias("revenue"))
+        merged = change.join(self.activity(before=batch_id), "client_id", "left").select(
+            "client_id", F.least("first_sale", "first_added").alias("first_sale"),
+            F.greatest("last_sale", "last_added").alias("last_sale"),
+            (F.coalesce("frequency", F.lit(0)) + F.col("lines")).cast("bigint").alias("frequency"),
+            (F.coalesce("monetary", F.lit(0)) + F.col("revenue")).cast(MONEY).alias("monetary"),
+            F.coalesce((F.col("first_lost") <= F.col("first_sale")) | (F.col("last_lost") >= F.col("last_sale")),
+                       F.lit(False)).alias("edge_lost"))
+        merged = worktables.cut_lineage(merged)
+        kept = merged.filter(~F.col("edge_lost")).drop("edge_lost")
+        unsure = merged.filter("edge_lost").select("client_id", "frequency", "monetary")
+        clients = unsure.count()
+        if not clients:
+            return kept
+        edges = (self.current_versions(before=batch_id + 1).filter(F.col("sale_time").isNotNull())
+                 .join(broadcast_if_small(unsure.select("client_id"), clients), "client_id", "left_semi")
+                 .groupBy("client_id").agg(F.min("sale_time").alias("first_sale"), F.max("sale_time").alias("last_sale")))
+        # A client with no dated line left gets an empty row that hides its older rows.
+        return kept.unionByName(unsure.join(edges, "client_id", "left"))
 
     # -- running the stream ---------------------------------------------------
     def run(self, max_files_per_trigger: int | None = None) -> None:
@@ -179,12 +194,12 @@ class ExportStream:
                  .start())
         query.awaitTermination()
 
-    # -- the three result tables ------------------------------------------
+    # -- the result tables ------------------------------------------
     def clean_lines(self) -> DataFrame:
-        return current_versions(self.versions()).filter(F.col("sale_time").isNotNull())
+        return self.current_versions().filter(F.col("sale_time").isNotNull())
 
     def quarantine(self) -> DataFrame:
-        return (current_versions(self.versions()).filter(F.col("sale_time").isNull())
+        return (self.current_versions().filter(F.col("sale_time").isNull())
                 .select("line_id", "sales_date", "exported_at",
                         F.when(F.col("sales_date").isNull() | (F.trim("sales_date") == ""), "sales_date missing")
                         .otherwise("sales_date not a valid date").alias("reason")))
@@ -195,9 +210,7 @@ class ExportStream:
                 .filter(F.col("lines") > 0))
 
     def client_activity(self) -> DataFrame:
-        latest = self.activity().groupBy("client_id").agg(
-            F.max_by(F.struct("first_sale", "last_sale", "frequency", "monetary"), "batch_id").alias("a"))
-        return (latest.select("client_id", "a.*").filter(F.col("frequency") > 0)
+        return (self.activity().filter(F.col("frequency") > 0)
                 .select("client_id", "first_sale", "last_sale", "frequency", "monetary"))
 
 

@@ -77,6 +77,27 @@ def test_activity_follows_a_line_to_another_client(spark, new_client):
     assert {r.client_id: (r.frequency, r.monetary) for r in stream.client_activity().collect()} == want
 
 
+def test_first_and_last_sales_follow_corrections(spark):
+    day = lambda n: dt.datetime(2024, 1, n)
+    line = lambda i, client, sold, exported: (i, client, 1, "bolt", f"2024-01-{sold:02d} 10:00:00", "1.00", day(exported))
+    batches = [[line(i, "A", i, 10) for i in range(1, 6)] + [line(9, "B", 3, 10)],
+               [line(1, "A", 4, 11), line(5, "B", 2, 11), line(9, "B", 3, 9)], [line(9, "A", 8, 12), line(5, "A", 2, 12)]]
+    stream = ExportStream(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    for number, rows in enumerate(batches):
+        stream.apply_batch(raw_frame(spark, rows), number)
+        every = clean_lines(raw_frame(spark, [row for rows in batches[:number + 1] for row in rows]))
+        want = {tuple(r) for r in every.groupBy("client_id").agg(F.min("sale_time"), F.max("sale_time"), F.count("*")).collect()}
+        assert {tuple(r)[:4] for r in stream.client_activity().collect()} == want
+
+
+def test_lines_without_corrections_are_read_without_a_shuffle(spark):
+    stream = ExportStream(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    stream.apply_batch(raw_frame(spark, [(1, "A", 1, "bolt", "2024-01-01 10:00:00", "1.00", dt.datetime(2024, 1, 2))]), 0)
+    lines = stream.clean_lines()
+    assert lines.count() == 1
+    assert "Exchange" not in lines._jdf.queryExecution().executedPlan().toString()
+
+
 def test_new_products_follow_the_fitted_biases(spark, sf0001):
     bias = {int(r.entity_id): r.bias for r in bias_recommenders.run_additive_bias_model(spark, sf0001).collect()
             if r.kind == "product"}
