@@ -98,6 +98,21 @@ def test_lines_without_corrections_are_read_without_a_shuffle(spark):
     assert "Exchange" not in lines._jdf.queryExecution().executedPlan().toString()
 
 
+def test_purchases_are_looked_at_once_for_many_requests(spark):
+    ranked = spark.range(1000).selectExpr("id as item", "id as item_rank")
+    bought = spark.range(900).selectExpr("'A' as name", "id + (id div 300) as item").unionByName(
+        spark.createDataFrame([("B", 999)], "name string, item long"))
+    requests = spark.range(50).selectExpr("id as request", "'A' as name", "int(id % 4) as k").unionByName(
+        spark.createDataFrame([(50, "B", 2), (51, "C", 1)], "request long, name string, k int"))
+    best = bias_recommenders.best_unbought(requests, "name", bought, ranked, "k")
+    lists = {}
+    for r in best.orderBy("request", "rank").collect():
+        lists.setdefault(r.request, []).append(r["item"])
+    assert lists == {n: [300, 601, 902][:n % 4] for n in range(50) if n % 4} | {50: [0, 1], 51: [0]}
+    plan = best._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Generate explode") == 1 and "LeftAnti" not in plan
+
+
 def test_new_products_follow_the_fitted_biases(spark, sf0001):
     bias = {int(r.entity_id): r.bias for r in bias_recommenders.run_additive_bias_model(spark, sf0001).collect()
             if r.kind == "product"}
