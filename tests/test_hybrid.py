@@ -42,6 +42,15 @@ def test_directions_lead_and_do_not_depend_on_partitions(spark):
     assert np.allclose(codes["r7"], matrix[7] @ found[4], atol=1e-6)
 
 
+def test_vectors_of_the_longer_side_are_never_shipped(spark, monkeypatch):
+    shipped = []
+    monkeypatch.setattr("salescope.operators.interaction_codes.broadcast_if_small",
+                        lambda vectors, number: shipped.append(number) or vectors)
+    leading_directions(cells_of(spark, np.ones((30, 5))), "row", "col", width=2, passes=2)
+    leading_directions(cells_of(spark, np.ones((5, 30))), "row", "col", width=2, passes=2)
+    assert set(shipped) == {5}
+
+
 def test_more_directions_than_the_matrix_has(spark):
     cells = spark.createDataFrame([("a", 1, 2.0), ("b", 1, 1.0)], "row string, col long, value double")
     assert leading_directions(cells, "row", "col", width=3).first().vector == pytest.approx([1.0, 0.0, 0.0])
