@@ -88,3 +88,13 @@ def test_autoencoder_fits_do_not_depend_on_partitions(spark, monkeypatch):
     spec = AutoencoderSpec(widths=[3, 2], epochs=3, batch_size=16)
     fits = [fit_autoencoder(df.repartition(n), spec, {"kind": "dense", "col": "x"}).flat() for n in (1, 7)]
     assert np.array_equal(*fits)
+
+
+def test_autoencoder_deals_its_rows_out_once(spark, monkeypatch):
+    monkeypatch.setattr("salescope.operators.autoencoder.SHARD_ROWS", 100)
+    grouped = []
+    group_by = type(spark.range(1)).groupBy
+    monkeypatch.setattr(type(spark.range(1)), "groupBy", lambda df, *keys: grouped.append(keys) or group_by(df, *keys))
+    df = spark.createDataFrame([([float(i), 1.0],) for i in range(300)], "x array<double>")
+    fit_autoencoder(df, AutoencoderSpec(widths=[2, 1], epochs=3), {"kind": "dense", "col": "x"})
+    assert grouped.count(("shard",)) == 1
