@@ -34,7 +34,7 @@ from pyspark.sql import types as T
 from salescope.operators.aggregates import MONEY
 from salescope.operators.joins import broadcast_if_small
 from salescope.sources import tables, worktables
-from salescope.sources.sales import CLEAN_COLUMNS, CLEAN_LINES_SQL, latest_versions, parse_lines
+from salescope.sources.sales import CLEAN_COLUMNS, CLEAN_LINES_SQL, latest_versions, parse_lines, repeated_lines
 
 # What the tables per product and client need of a line.
 SALE_COLUMNS = ["line_id", "exported_at", "client_id", "product_id", "sale_time", "revenue"]
@@ -131,7 +131,7 @@ class ExportStream:
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         number = F.lit(batch_id).cast("bigint").alias("batch_id")
         earlier = self.current_versions(before=batch_id)
-        arriving = parse_lines(latest_versions(batch, held=earlier)).select(*CLEAN_COLUMNS, "sales_date", number)
+        arriving = parse_lines(latest_versions(batch, repeated_lines(batch, held=earlier))).select(*CLEAN_COLUMNS, "sales_date", number)
         written = worktables.write_once(arriving, f"{self.versions_root}/batch={batch_id}")
         newer = self.spark.read.schema(self.version_schema()).parquet(written).select(*SALE_COLUMNS)
         written = worktables.write_once(earlier.select(*SALE_COLUMNS).join(newer.select("line_id"), "line_id", "left_semi"),

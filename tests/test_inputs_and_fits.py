@@ -14,7 +14,7 @@ from salescope.operators.aggregates import rfm_as_of
 from salescope.operators.kmeans import best_intervals, fit_kmeans_1d
 from salescope.operators.scores import churn_score
 from salescope.plans import abc, bias_recommenders, segments
-from salescope.sources.sales import clean_lines, load_clean_lines
+from salescope.sources.sales import clean_lines, latest_versions, load_clean_lines, repeated_lines
 from salescope.streaming.exports import ExportStream
 from tests.test_laws import raw_frame
 
@@ -142,3 +142,17 @@ def test_every_client_gets_a_full_hybrid_list(spark, odd):
         assert [r["rank"] for r in rows] == list(range(1, min(10, products) + 1))
         assert len({r.product_id for r in rows}) == len(rows)
         assert all(100 >= a.score >= b.score >= 0 for a, b in zip(rows, rows[1:]))
+
+
+def test_only_repeated_lines_are_moved(spark):
+    days = [dt.datetime(2024, 1, day) for day in range(1, 4)]
+    lines = [(line, days[0], f"first {line}") for line in (5, 3, 9, 1, 7, 2, 8)]
+    lines += [(3, days[2], "last 3"), (3, days[1], "second 3"), (9, days[1], "last 9"), (9, days[1], "last 9")]
+    raw = spark.createDataFrame(lines, "line_id long, exported_at timestamp_ntz, product_name string").coalesce(1)
+    found = [(r.line_id, r.product_name) for r in latest_versions(raw).collect()]
+    assert found[:5] == [(line, f"first {line}") for line in (5, 1, 7, 2, 8)]
+    assert sorted(found[5:]) == [(3, "last 3"), (9, "last 9")]
+    held = spark.createDataFrame([(3, days[2]), (9, days[0]), (5, days[0])], "line_id long, exported_at timestamp_ntz")
+    newer = latest_versions(raw, repeated_lines(raw, held)).collect()
+    assert {(r.line_id, r.product_name) for r in newer} == {(line, f"first {line}") for line in (1, 7, 2, 8)} | {(9, "last 9")}
+    assert len(newer) == 5
