@@ -69,6 +69,18 @@ def test_bias_model_fits_an_additive_table(spark):
     assert unseen.prediction == pytest.approx(model.mean)
 
 
+def test_bias_fit_ships_only_the_shorter_side(spark, monkeypatch):
+    shipped = []
+    monkeypatch.setattr("salescope.operators.bias_model.broadcast_if_small",
+                        lambda biases, number: shipped.append(number) or biases)
+    cells = [(i, j, float(i % 7 + 3 * j)) for i in range(40) for j in range(4) if (i + j) % 3]
+    pairs = spark.createDataFrame(cells, "many long, few long, value double")
+    fits = [fit_bias_model(pairs, *keys, lam=1e-9) for keys in (("many", "few"), ("few", "many"))]
+    assert set(shipped) == {4}
+    scores = [{(r.many, r.few): r.prediction for r in fit.score(pairs).collect()} for fit in fits]
+    assert all(score[i, j] == pytest.approx(value, abs=1e-3) for score in scores for i, j, value in cells)
+
+
 def test_davies_bouldin_one_cluster_is_null(spark):
     df = spark.createDataFrame([("a", "t", 0.1), ("b", "t", 0.2)], "client_id string, tier string, churn_score double")
     assert davies_bouldin_1d(df, "churn_score", "tier").first().davies_bouldin is None
