@@ -92,6 +92,16 @@ def test_scaled_scores_never_exceed_their_range(spark):
         assert (low, high) == (0.0, 100.0)
 
 
+def test_sampled_codes_send_few_rows_more_than_are_asked_for(spark, monkeypatch):
+    codes = spark.range(4000).select("id", F.array(F.col("id").cast("double")).alias("latent")).repartition(20)
+    want = {r.id for r in codes.orderBy(F.xxhash64("id"), "id").limit(100).collect()}
+    sorted_rows = []
+    order_by = type(codes).orderBy
+    monkeypatch.setattr(type(codes), "orderBy", lambda df, *by: sorted_rows.append(df.count()) or order_by(df, *by))
+    assert set(row_trees.sampled_codes(codes, "id", 100)[:, 0]) == want
+    assert sorted_rows[0] < 250
+
+
 def test_lists_of_both_directions_keep_their_laws(spark, sf0001):
     lines = load_clean_lines(spark, sf0001)
     products = {r.product_id for r in lines.where("product_id is not null").select("product_id").distinct().collect()}
