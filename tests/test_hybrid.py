@@ -2,12 +2,15 @@
 
 import numpy as np
 import pytest
+from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
 from salescope.functions.scaling import minmax_scale
 from salescope.operators import row_trees
+from salescope.operators.binned_trees import bin_edges, binned, weighted_cells
 from salescope.operators.interaction_codes import encode_rows, leading_directions
 from salescope.plans import hybrid
+from salescope.plans.trees import features_array
 from salescope.sources.sales import load_clean_lines
 
 
@@ -102,6 +105,21 @@ def test_sampled_codes_send_few_rows_more_than_are_asked_for(spark, monkeypatch)
     assert sorted_rows[0] < 250
 
 
+def test_trees_of_counted_cells_equal_trees_of_all_rows(spark):
+    draw = np.random.default_rng(5)
+    a, b = draw.integers(0, 8, (2, 3000))
+    rows = [(float(x), float(y), float(x * (y > 3) + noise)) for x, y, noise in zip(a, b, draw.normal(size=3000))]
+    data = spark.createDataFrame(rows, "a double, b double, label double")
+    bins = binned(bin_edges(data, ["a", "b"]), ["a", "b"])
+    cells = weighted_cells(data, bins, "label", []).withColumn("features", features_array(F.col("a"), F.col("b")))
+    assert cells.count() <= 2 * 64 and cells.agg(F.sum("weight")).first()[0] == 3000
+    coded = data.withColumn("features", features_array(*bins.values()))
+    fits = [GBTRegressor(maxIter=3, maxDepth=3, seed=1, **weight).fit(frame)
+            for frame, weight in ((coded, {}), (cells, {"weightCol": "weight"}))]
+    of_rows, of_cells = ([r.prediction for r in fit.transform(coded).collect()] for fit in fits)
+    assert np.allclose(of_rows, of_cells)
+
+
 def test_lists_of_both_directions_keep_their_laws(spark, sf0001):
     lines = load_clean_lines(spark, sf0001)
     products = {r.product_id for r in lines.where("product_id is not null").select("product_id").distinct().collect()}
