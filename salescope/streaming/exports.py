@@ -34,7 +34,9 @@ from pyspark.sql import types as T
 from salescope.operators.aggregates import MONEY
 from salescope.operators.joins import broadcast_if_small
 from salescope.sources import tables, worktables
-from salescope.sources.sales import CLEAN_COLUMNS, CLEAN_LINES_SQL, latest_versions, parse_lines, repeated_lines
+from salescope.sources.sales import (
+    CLEAN_COLUMNS, CLEAN_LINES_SQL, REPEATED_SHIPPED, latest_versions, parse_lines, repeated_lines,
+)
 
 # What the tables per product and client need of a line.
 SALE_COLUMNS = ["line_id", "exported_at", "client_id", "product_id", "sale_time", "revenue"]
@@ -104,7 +106,7 @@ class ExportStream:
         # The first batch replaces nothing.
         gone = read_batches(self.spark, [replaced[n] for n in numbers[1:]], keys)
         return (read_batches(self.spark, [versions[n] for n in numbers], self.version_schema())
-                .join(gone, ["line_id", "exported_at"], "left_anti"))
+                .join(broadcast_if_small(gone, gone.count(), REPEATED_SHIPPED), ["line_id", "exported_at"], "left_anti"))
 
     def deltas(self) -> DataFrame:
         schema = T.StructType([
@@ -131,11 +133,14 @@ class ExportStream:
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         number = F.lit(batch_id).cast("bigint").alias("batch_id")
         earlier = self.current_versions(before=batch_id)
-        arriving = parse_lines(latest_versions(batch, repeated_lines(batch, held=earlier))).select(*CLEAN_COLUMNS, "sales_date", number)
+        repeated = repeated_lines(batch, held=earlier)
+        arriving = parse_lines(latest_versions(batch, repeated)).select(*CLEAN_COLUMNS, "sales_date", number)
         written = worktables.write_once(arriving, f"{self.versions_root}/batch={batch_id}")
         newer = self.spark.read.schema(self.version_schema()).parquet(written).select(*SALE_COLUMNS)
-        written = worktables.write_once(earlier.select(*SALE_COLUMNS).join(newer.select("line_id"), "line_id", "left_semi"),
-                                        f"{self.replaced_root}/batch={batch_id}")
+        outdated = repeated.filter("newest > held_at").select("line_id")
+        written = worktables.write_once(
+            earlier.select(*SALE_COLUMNS).join(broadcast_if_small(outdated, outdated.count(), REPEATED_SHIPPED),
+                                               "line_id", "left_semi"), f"{self.replaced_root}/batch={batch_id}")
         replaced = self.spark.read.schema(newer.schema).parquet(written)
 
         changes = (newer.withColumn("sign", F.lit(1)).unionByName(replaced.withColumn("sign", F.lit(-1)))
