@@ -156,3 +156,9 @@ def test_only_repeated_lines_are_moved(spark):
     newer = latest_versions(raw, repeated_lines(raw, held)).collect()
     assert {(r.line_id, r.product_name) for r in newer} == {(line, f"first {line}") for line in (1, 7, 2, 8)} | {(9, "last 9")}
     assert len(newer) == 5
+
+
+def test_ingested_lines_are_not_compared_again(spark, sf0001, monkeypatch):
+    lines = load_clean_lines(spark, sf0001).count()
+    monkeypatch.setattr("salescope.sources.sales.repeated_lines", lambda *_: pytest.fail("the exports were read again"))
+    assert load_clean_lines(spark, sf0001).count() == lines
