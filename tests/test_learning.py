@@ -110,3 +110,18 @@ def test_autoencoder_deals_its_rows_out_once(spark, monkeypatch):
     df = spark.createDataFrame([([float(i), 1.0],) for i in range(300)], "x array<double>")
     fit_autoencoder(df, AutoencoderSpec(widths=[2, 1], epochs=3), {"kind": "dense", "col": "x"})
     assert grouped.count(("shard",)) == 1
+
+
+def test_weights_of_many_shards_are_added_up_where_they_are_trained(spark, monkeypatch):
+    monkeypatch.setattr("salescope.operators.autoencoder.SHARD_ROWS", 50)
+    monkeypatch.setattr("salescope.operators.autoencoder.TEAMS", 4)
+    sent = []
+    frame = type(spark.range(1))
+    map_in_pandas = frame.mapInPandas
+    monkeypatch.setattr(frame, "mapInPandas", lambda df, *a: sent.append(map_in_pandas(df, *a)) or sent[-1])
+    df = spark.createDataFrame([([i], [1.0 + i % 7]) for i in range(600)], "idx array<long>, val array<double>")
+    spec = AutoencoderSpec(widths=[600, 2], epochs=2, loss="bce", output_activation="sigmoid")
+    model = fit_autoencoder(df, spec, {"kind": "sparse", "idx": "idx", "val": "val", "width": 600})
+    assert len(model.history) == 2 and np.isfinite(model.flat()).all()
+    assert [r[0] for r in sent[-1].groupBy().sum("n").collect()] == [600]
+    assert sent[-1].where("block = 0").count() <= 4
